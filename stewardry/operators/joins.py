@@ -1,0 +1,38 @@
+"""Joining rows to a small derived table without shuffling the rows.
+
+A table derived by an aggregate (per-level statistics, dimension ids, quarantined ids) has no
+size the planner can see before it runs, so the static plan shuffles the large side by the join
+key, which also concentrates a hot key on one task. Here the small side is computed first and
+counted against a row cap: under the cap its rows become a literal table hinted for broadcast,
+so the large side is never shuffled; over the cap the ordinary shuffle join is kept.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 50_000
+
+
+def rows_if_small(small: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> list | None:
+    """The rows of ``small`` when it has at most ``max_rows`` rows, else None (one bounded job)."""
+    rows = small.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``small`` as a broadcast literal table if its row count is within the cap, else unchanged."""
+    rows = rows_if_small(small, max_rows)
+    if rows is None:
+        return small
+    return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner", max_rows: int = DEFAULT_MAX_ROWS
+) -> DataFrame:
+    """``big.join(small, on, how)`` with ``small`` broadcast when its size is proven small."""
+    return big.join(broadcast_if_small(small, max_rows), on, how)

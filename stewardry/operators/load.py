@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stewardry.functions import presets
 from stewardry.functions.dates import as_of_timestamp
 from stewardry.functions.numeric import checked_smallint, in_smallint
+from stewardry.operators.joins import broadcast_if_small, join_small
 from stewardry.operators.ordering import Key, dense_ids
 from stewardry.operators.validate import keyword_conflict
 
@@ -97,7 +98,7 @@ def exclude_quarantined(staged: DataFrame, quarantine: DataFrame, key: str = "em
     quarantined side is reduced to distinct keys first, which shares the join's partitioning.
     """
     ids = quarantine.select(key).where(F.col(key).isNotNull()).distinct()
-    return staged.join(ids, key, "left_anti")
+    return join_small(staged, ids, key, "left_anti")
 
 
 def accepted_rows(staged: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -193,42 +194,47 @@ FACT_CONTRACT = Contract(
 )
 
 
+def _row_rule(contract: Contract, rule: str, col: str) -> Column:
+    c = F.col(col)
+    if rule == "not_null":
+        return c.isNull()
+    if rule == "max_length":
+        return F.length(c) > F.lit(contract.max_length[col])
+    return ~in_smallint(c)
+
+
 def check_contract(df: DataFrame, contract: Contract) -> DataFrame:
     """Violations per rule and column: ``table_name, rule, column_name, violations``.
 
-    Row rules (NOT NULL, length, SMALLINT range) are one aggregate over one scan. Key rules
-    are one grouped count per key, with partial aggregation before the shuffle; only the
-    count of offending rows leaves each aggregate.
+    One pass over the table: the row rules (NOT NULL, length, SMALLINT range) are counted inside
+    the primary key's grouped count, combined map-side before its shuffle, and a second tiny
+    aggregate over the groups adds them up with the key violations. Each UNIQUE rule adds one
+    grouped count. Only counts leave the executors.
     """
     spark = df.sparkSession
-    row_aggs = []
-    for rule, col in contract.rules():
-        if rule == "not_null":
-            row_aggs.append(F.count_if(F.col(col).isNull()))
-        elif rule == "max_length":
-            row_aggs.append(F.count_if(F.length(F.col(col)) > F.lit(contract.max_length[col])))
-        elif rule == "smallint_range":
-            row_aggs.append(F.count_if(~in_smallint(F.col(col))))
-    parts = []
     row_rules = [(r, c) for r, c in contract.rules() if r in ("not_null", "max_length", "smallint_range")]
-    if row_rules:
+    names = [f"__r{i}" for i in range(len(row_rules))]
+    counts = [F.count_if(_row_rule(contract, r, c)).alias(n) for (r, c), n in zip(row_rules, names)]
+    parts = []
+    if contract.primary_key:
+        k = contract.primary_key
+        per_key = df.groupBy(k).agg(F.count(F.lit(1)).alias("__n"), *counts)
+        totals = per_key.agg(
+            *[F.sum(n).alias(n) for n in names],
+            F.sum(F.when(F.col(k).isNull() | (F.col("__n") > 1), F.col("__n"))).alias("__pk"),
+        )
+        entries = [(r, c, F.col(n)) for (r, c), n in zip(row_rules, names)] + [("primary_key", k, F.col("__pk"))]
+    else:
+        totals = df.agg(*counts)
+        entries = [(r, c, F.col(n)) for (r, c), n in zip(row_rules, names)]
+    if entries:
         arr = F.array(
             *[
-                F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name"), a.cast("long").alias("violations"))
-                for (r, c), a in zip(row_rules, row_aggs)
+                F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name"), F.coalesce(v, F.lit(0)).cast("long").alias("violations"))
+                for r, c, v in entries
             ]
         )
-        parts.append(df.agg(arr.alias("r")).select(F.inline("r")))
-    if contract.primary_key:
-        k = contract.primary_key
-        per_key = df.groupBy(k).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            per_key.agg(
-                F.coalesce(F.sum(F.when(F.col(k).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0))
-                .cast("long")
-                .alias("violations")
-            ).select(F.lit("primary_key").alias("rule"), F.lit(k).alias("column_name"), "violations")
-        )
+        parts.append(totals.select(F.inline(arr)))
     for cols in contract.unique:
         complete = F.lit(True)
         for c in cols:
@@ -269,10 +275,12 @@ def build_entity_dimension(accepted: DataFrame, cols: Sequence[str] = EMPLOYEE_D
 def attach_dimension_ids(accepted: DataFrame, department: DataFrame, location: DataFrame) -> DataFrame:
     """Accepted rows with their department and location ids (inner equality joins, so NULLs drop).
 
-    The dimensions hold one row per distinct value; AQE broadcasts them at run time when they
-    are small and falls back to a shuffle join when they are not.
+    The dimensions hold one row per distinct value; each is broadcast when its size is proven
+    small and joined by shuffle otherwise.
     """
-    return accepted.join(department, "department").join(location, ["country", "city"])
+    return accepted.join(broadcast_if_small(department), "department").join(
+        broadcast_if_small(location), ["country", "city"]
+    )
 
 
 def build_fact(accepted: DataFrame, department: DataFrame, location: DataFrame) -> DataFrame:

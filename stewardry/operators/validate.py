@@ -11,6 +11,7 @@ from stewardry.functions import presets
 from stewardry.functions.dates import as_of_wallclock
 from stewardry.functions.numeric import in_smallint, round2
 from stewardry.functions.text import contains_any, fold_key
+from stewardry.operators.joins import DEFAULT_MAX_ROWS, join_small
 from stewardry.sources.publish import materialize
 
 
@@ -64,11 +65,7 @@ def find_shared_values(df: DataFrame, col: str = "full_name", out: str = "counts
         .agg(F.count(F.lit(1)).alias(out))
         .where(F.col(out) > 1)
     )
-    return (
-        df.withColumn("__k", key)
-        .join(counts, "__k")
-        .drop("__k")
-    )
+    return join_small(df.withColumn("__k", key), counts, "__k").drop("__k")
 
 
 def find_impossible_experience(
@@ -111,9 +108,8 @@ def find_keyword_conflicts(
 
 
 def _group_stats(df: DataFrame, value: str, key: str) -> DataFrame:
-    # One row per level group: small and bounded by the level vocabulary. AQE broadcasts it at
-    # run time when it is small; it is never forced, so an unexpectedly wide vocabulary still
-    # joins by shuffle.
+    # One row per level group: broadcast back to the rows when its size is proven small, so the
+    # rows are never shuffled by a skewed level; a wide vocabulary still joins by shuffle.
     return df.where(F.col(value).isNotNull()).groupBy(key).agg(
         F.avg(F.col(value).cast("double")).alias("mean_sal"),
         F.stddev_samp(F.col(value).cast("double")).alias("__sd"),
@@ -141,7 +137,7 @@ def find_zscore_outliers(
     stats = _group_stats(keyed, value, "__k")
     z = _zscore(value)
     return (
-        keyed.join(stats, "__k")
+        join_small(keyed, stats, "__k")
         .where(F.coalesce(z > F.lit(threshold), F.lit(False)))
         .select(*cols, "mean_sal", round2(z).alias("z_score"))
     )
@@ -157,33 +153,53 @@ def find_outliers_iterative(
 ) -> DataFrame:
     """Flag outliers pass by pass, recomputing each group's statistics over unflagged rows.
 
-    Each pass is one aggregate (one row per group) and one join; the flagged state is cut into
-    the checkpoint folder after every pass so lineage stays one pass long. Stops after a pass
-    that flags nothing. Output: ``cols`` plus ``pass``, the pass that flagged the row.
+    Which pass flags a row follows from the sequence of per-group statistics alone, so only
+    that history (one mean and deviation per group and pass) is carried between passes; the
+    rows are written once and scanned once per pass. Each scan both counts the rows the newest
+    pass flags and computes the next pass's statistics over the rows still unflagged, and its
+    result is one row per group. Stops after a pass that flags nothing. Output: ``cols`` plus
+    ``pass``, the pass that flagged the row.
     """
-    rows = (
+    spark = df.sparkSession
+    rows = materialize(
         df.withColumn("__k", fold_key(by))
         .where(F.col("__k").isNotNull() & F.col(value).isNotNull())
         .select(*dict.fromkeys([*cols, value, "__k"]))
-        .withColumn("pass", F.lit(None).cast("int"))
     )
-    state = materialize(rows)
+    x = F.col(value).cast("double")
+    history_schema = "__k string, pass int, mean double, sd double"
+
+    def flagged_pass(history: list[tuple]) -> DataFrame:
+        passes = (
+            spark.createDataFrame(history, history_schema)
+            .groupBy("__k")
+            .agg(F.array_sort(F.collect_list(F.struct("pass", "mean", "sd"))).alias("__h"))
+        )
+        if len(history) <= DEFAULT_MAX_ROWS:
+            passes = F.broadcast(passes)
+        hits = F.filter(
+            F.col("__h"),
+            lambda h: F.coalesce(F.try_divide(F.abs(x - h["mean"]), h["sd"]) > F.lit(threshold), F.lit(False)),
+        )
+        return rows.join(passes, "__k", "left").withColumn("pass", F.try_element_at(hits, F.lit(1))["pass"]).drop("__h")
+
+    first = rows.groupBy("__k").agg(F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd")).collect()
+    history = [(r["__k"], 1, r["mean"], r["sd"]) for r in first]
     for n in range(1, max_passes + 1):
-        live = state.where(F.col("pass").isNull())
-        stats = _group_stats(live, value, "__k")
-        z = _zscore(value)
-        flagged_now = F.coalesce(z > F.lit(threshold), F.lit(False))
-        updated = (
-            state.join(stats, "__k", "left")
-            .withColumn("pass", F.when(F.col("pass").isNull() & flagged_now, F.lit(n)).otherwise(F.col("pass")))
-            .drop("mean_sal", "__sd")
+        summary = (
+            flagged_pass(history)
+            .groupBy("__k")
+            .agg(
+                F.count_if(F.col("pass") == n).alias("flagged"),
+                F.avg(F.when(F.col("pass").isNull(), x)).alias("mean"),
+                F.stddev_samp(F.when(F.col("pass").isNull(), x)).alias("sd"),
+            )
+            .collect()
         )
-        updated = materialize(updated)
-        if updated.where(F.col("pass") == n).isEmpty():
-            state = updated
+        if not any(r["flagged"] for r in summary):
             break
-        state = updated
-    return state.where(F.col("pass").isNotNull()).select(*cols, F.col("pass").cast("int").alias("pass"))
+        history += [(r["__k"], n + 1, r["mean"], r["sd"]) for r in summary]
+    return flagged_pass(history).where(F.col("pass").isNotNull()).select(*cols, F.col("pass").cast("int").alias("pass"))
 
 
 def find_smallint_overflow(

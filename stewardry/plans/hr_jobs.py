@@ -487,10 +487,9 @@ def star_schema_contract_check(spark: SparkSession, base_dir: str, as_of: str |
 def publish_employee_star(plan: EmployeeLoad, root: str | None = None) -> str:
     """Publish quarantine always, and the clean table with the star only if every contract holds."""
     spark = plan.staged.sparkSession
-    _log_report(plan.star_report().where(F.col("table_name") == "quarantine"), "quarantine")
     clean_ok = not _log_report(plan.clean_report(), "clean")
-    star_ok = not _log_report(plan.star_report().where(F.col("table_name") != "quarantine"), "star")
-    ok = clean_ok and star_ok
+    star_broken = [r for r in _log_report(plan.star_report(), "star") if r["table_name"] != "quarantine"]
+    ok = clean_ok and not star_broken
     return publish_set(
         spark,
         STAR_SET,

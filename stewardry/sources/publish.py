@@ -53,13 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+    """Compute ``df`` once into the reliable checkpoint folder and read it back.
 
-    Used where one intermediate feeds several outputs, so a lost executor recomputes from the
-    checkpoint rather than from the raw input.
+    Used where one intermediate feeds several outputs: a lost executor then recomputes from
+    the written copy rather than from the raw input. The copy is Parquet, so later reads of it
+    still prune columns and push filters down.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stewardry-{new_run_id()}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def new_run_id() -> str:
