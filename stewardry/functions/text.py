@@ -84,15 +84,21 @@ def strip_suffix(c: str | Column, strict: bool = True) -> Column:
 def strip_all_honorifics(c: str | Column) -> tuple[Column, Column]:
     """Fixed point of :func:`strip_honorific` in one expression.
 
-    Returns ``(name, removed)``: the name once no leading honorific is left, and how many
-    honorifics were removed. One strict pass consumes the honorific with all whitespace after
-    it and leaves a value that starts with no space, so repeating passes equals removing the
-    whole leading run at once; the run is counted token by token.
+    Returns ``(name, passes)``: the name once no leading honorific is left, and how many strict
+    passes changed it. One pass consumes an honorific with all whitespace after it and leaves a
+    trimmed value, so repeating passes equals removing the whole leading run at once; each
+    honorific in the run is one changing pass, and a padded name without any still changes
+    once, by its trim.
     """
-    trimmed = F.trim(col_of(c))
+    raw = col_of(c)
+    trimmed = F.trim(raw)
     run = F.regexp_extract(trimmed, stacked_honorific_pattern(), 0)
     name = F.trim(F.regexp_replace(trimmed, stacked_honorific_pattern(), ""))
-    removed = F.when(trimmed.isNull(), F.lit(0)).otherwise(
-        F.regexp_count(run, F.lit(honorific_pattern().replace("^", "", 1)))
+    honorifics = F.regexp_count(run, F.lit(honorific_pattern().replace("^", "", 1)))
+    passes = (
+        F.when(raw.isNull(), F.lit(0))
+        .when(honorifics > 0, honorifics)
+        .when(trimmed != raw, F.lit(1))
+        .otherwise(F.lit(0))
     )
-    return name, removed.cast("int")
+    return name, passes.cast("int")

@@ -167,24 +167,28 @@ def find_outliers_iterative(
         .select(*dict.fromkeys([*cols, value, "__k"]))
     )
     x = F.col(value).cast("double")
-    history_schema = "__k string, pass int, mean double, sd double"
 
-    def flagged_pass(history: list[tuple]) -> DataFrame:
-        passes = (
-            spark.createDataFrame(history, history_schema)
-            .groupBy("__k")
-            .agg(F.array_sort(F.collect_list(F.struct("pass", "mean", "sd"))).alias("__h"))
-        )
-        if len(history) <= DEFAULT_MAX_ROWS:
-            passes = F.broadcast(passes)
-        hits = F.filter(
-            F.col("__h"),
-            lambda h: F.coalesce(F.try_divide(F.abs(x - h["mean"]), h["sd"]) > F.lit(threshold), F.lit(False)),
+    def flagged_pass(history: list[dict]) -> DataFrame:
+        # One row per group with the mean and deviation of every pass so far, side by side,
+        # and a CASE chain picking the first pass whose z-score exceeds the threshold.
+        levels = sorted({k for stats in history for k in stats})
+        names = [c for n in range(1, len(history) + 1) for c in (f"__m{n}", f"__s{n}")]
+        table = spark.createDataFrame(
+            [(k, *[v for stats in history for v in stats.get(k, (None, None))]) for k in levels],
+            "__k string" + "".join(f", {c} double" for c in names),
         )
-        return rows.join(passes, "__k", "left").withColumn("pass", F.try_element_at(hits, F.lit(1))["pass"]).drop("__h")
-
-    first = rows.groupBy("__k").agg(F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd")).collect()
-    history = [(r["__k"], 1, r["mean"], r["sd"]) for r in first]
+        if len(levels) <= DEFAULT_MAX_ROWS:
+            table = F.broadcast(table)
+        first = None
+        for n in range(1, len(history) + 1):
+            hit = F.coalesce(F.try_divide(F.abs(x - F.col(f"__m{n}")), F.col(f"__s{n}")) > F.lit(threshold), F.lit(False))
+            first = F.when(hit, F.lit(n)) if first is None else first.when(hit, F.lit(n))
+        return rows.join(table, "__k", "left").withColumn("pass", first).drop(*names)
+
+    def stats_of(collected) -> dict:
+        return {r["__k"]: (r["mean"], r["sd"]) for r in collected}
+
+    history = [stats_of(rows.groupBy("__k").agg(F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd")).collect())]
     for n in range(1, max_passes + 1):
         summary = (
             flagged_pass(history)
@@ -198,7 +202,7 @@ def find_outliers_iterative(
         )
         if not any(r["flagged"] for r in summary):
             break
-        history += [(r["__k"], n + 1, r["mean"], r["sd"]) for r in summary]
+        history.append(stats_of(summary))
     return flagged_pass(history).where(F.col("pass").isNotNull()).select(*cols, F.col("pass").cast("int").alias("pass"))
 
 

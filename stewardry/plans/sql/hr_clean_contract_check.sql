@@ -1,0 +1,66 @@
+WITH filled AS (
+  SELECT *, coalesce(salary, 0) AS salary_f, coalesce(performance_rating, 'Unknown') AS rating_f,
+         CASE WHEN hire_date IS NULL THEN experience_years
+              ELSE CAST(year(AS_OF) - year(hire_date)
+                   - CASE WHEN CAST(date_add(hire_date, to_years(CAST(year(AS_OF) - year(hire_date) AS INTEGER))) AS TIMESTAMP) > AS_OF
+                          THEN 1 ELSE 0 END AS INTEGER) END AS exp_f
+  FROM hr_raw
+), staged AS (
+  SELECT employee_id,
+         trim(regexp_replace(trim(trim(regexp_replace(trim(full_name, ' '), '^(?:Mr|Mrs|Ms|Miss|Dr|Prof|Univ\.Prof|Dipl\.-Ing|Sig\.ra)\.?\s+', ''), ' '), ' '),
+                             '\s+(?:(?:MBA|B\.Sc|B\.A|B\.Eng|Jr|Sr)\.?|II|III)$', ''), ' ') AS full_name,
+         lower(trim(department, ' ')) AS department, lower(trim(job_title, ' ')) AS job_title, hire_date,
+         lower(trim(rating_f, ' ')) AS performance_rating, CAST(exp_f AS SMALLINT) AS experience_years,
+         lower(trim(status, ' ')) AS status, lower(trim(work_mode, ' ')) AS work_mode, salary_f AS salary, year,
+         lower(trim(country, ' ')) AS country, lower(trim(city, ' ')) AS city, age, lower(trim(job_level, ' ')) AS job_level,
+         extracted_at
+  FROM filled
+), flagged AS (
+  SELECT *,
+         (salary <= 0 OR performance_rating = 'unknown' OR experience_years < 0) AS bad,
+         concat_ws('',
+           CASE WHEN salary <= 0 THEN 'invalid_salary; ' END,
+           CASE WHEN performance_rating = 'unknown' THEN 'invalid_performance_rating; ' END,
+           CASE WHEN experience_years < 0 THEN 'invalid_experience_year; ' END,
+           CASE WHEN job_level = 'junior' AND (job_title LIKE '%director%' OR job_title LIKE '%cfo%'
+                     OR job_title LIKE '%chief%' OR job_title LIKE '%vp%') THEN 'check position and level' END) AS error_reason
+  FROM staged
+), quarantine AS (
+  SELECT row_number() OVER (ORDER BY employee_id ASC NULLS FIRST, full_name ASC NULLS FIRST, error_reason ASC NULLS FIRST) AS quarantine_id,
+         employee_id, full_name, error_reason, AS_OF AS failed_at
+  FROM flagged WHERE bad
+), accepted AS (
+  SELECT employee_id, full_name, department, job_title, hire_date, performance_rating, experience_years, status,
+         work_mode, salary, CAST(year AS SMALLINT) AS year, country, city, CAST(age AS SMALLINT) AS age, job_level
+  FROM flagged f
+  WHERE NOT EXISTS (SELECT 1 FROM quarantine q WHERE q.employee_id = f.employee_id)
+), c AS (SELECT * FROM accepted)
+SELECT 'not_null' AS rule, 'employee_id' AS column_name, count(*) FILTER (WHERE employee_id IS NULL) AS violations FROM c
+UNION ALL SELECT 'not_null', 'full_name', count(*) FILTER (WHERE full_name IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'department', count(*) FILTER (WHERE department IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'job_title', count(*) FILTER (WHERE job_title IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'hire_date', count(*) FILTER (WHERE hire_date IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'performance_rating', count(*) FILTER (WHERE performance_rating IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'experience_years', count(*) FILTER (WHERE experience_years IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'status', count(*) FILTER (WHERE status IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'work_mode', count(*) FILTER (WHERE work_mode IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'salary', count(*) FILTER (WHERE salary IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'year', count(*) FILTER (WHERE year IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'country', count(*) FILTER (WHERE country IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'city', count(*) FILTER (WHERE city IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'age', count(*) FILTER (WHERE age IS NULL) FROM c
+UNION ALL SELECT 'not_null', 'job_level', count(*) FILTER (WHERE job_level IS NULL) FROM c
+UNION ALL SELECT 'max_length', 'full_name', count(*) FILTER (WHERE length(full_name) > 100) FROM c
+UNION ALL SELECT 'max_length', 'employee_id', count(*) FILTER (WHERE length(employee_id) > 50) FROM c
+UNION ALL SELECT 'max_length', 'department', count(*) FILTER (WHERE length(department) > 50) FROM c
+UNION ALL SELECT 'max_length', 'job_title', count(*) FILTER (WHERE length(job_title) > 50) FROM c
+UNION ALL SELECT 'max_length', 'performance_rating', count(*) FILTER (WHERE length(performance_rating) > 50) FROM c
+UNION ALL SELECT 'max_length', 'status', count(*) FILTER (WHERE length(status) > 50) FROM c
+UNION ALL SELECT 'max_length', 'work_mode', count(*) FILTER (WHERE length(work_mode) > 50) FROM c
+UNION ALL SELECT 'max_length', 'country', count(*) FILTER (WHERE length(country) > 50) FROM c
+UNION ALL SELECT 'max_length', 'city', count(*) FILTER (WHERE length(city) > 50) FROM c
+UNION ALL SELECT 'max_length', 'job_level', count(*) FILTER (WHERE length(job_level) > 50) FROM c
+UNION ALL SELECT 'smallint_range', 'experience_years', count(*) FILTER (WHERE experience_years NOT BETWEEN -32768 AND 32767) FROM c
+UNION ALL SELECT 'smallint_range', 'year', count(*) FILTER (WHERE year NOT BETWEEN -32768 AND 32767) FROM c
+UNION ALL SELECT 'smallint_range', 'age', count(*) FILTER (WHERE age NOT BETWEEN -32768 AND 32767) FROM c
+UNION ALL SELECT 'primary_key', 'employee_id', (SELECT coalesce(sum(n), 0) FROM (SELECT employee_id, count(*) AS n FROM c GROUP BY employee_id) WHERE employee_id IS NULL OR n > 1) FROM (SELECT 1)

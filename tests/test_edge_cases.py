@@ -139,6 +139,7 @@ NAMES = [
     ("Missy Cole", "Missy Cole", "Cole", "Missy Cole", 0),
     ("Dre Young", "Dre Young", "Young", "Dre Young", 0),
     (" Dr. Ann Lee", "Ann Lee", "Dr. Ann Lee", "Ann Lee", 1),
+    ("  Bo Ek ", "Bo Ek", "Bo Ek", "Bo Ek", 1),
     ("Univ.Prof. Bo Ek", "Bo Ek", "Bo Ek", "Bo Ek", 1),
     ("Mrs\tKim", "Kim", "Kim", "Kim", 1),
     ("Dr.", "Dr.", "Dr.", "Dr.", 0),
