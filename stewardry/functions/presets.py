@@ -73,6 +73,9 @@ NULL_RATE_NAMES = [
 EXECUTIVE_KEYWORDS = ["director", "cfo", "chief", "vp"]
 JUNIOR_LEVEL = "junior"
 
+# Cleaned status values that mean an employee has left.
+LEAVER_STATUSES = ("resigned", "terminated")
+
 # Minimum working age used by the experience plausibility check.
 MIN_WORKING_AGE = 18
 

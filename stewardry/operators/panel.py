@@ -140,11 +140,12 @@ def world_summary(forest: DataFrame, land: DataFrame, start: int, end: int) -> D
     )
 
 
-def _region_sums(df: DataFrame, regions: DataFrame, value: Column, by: list[str], years: list[int] | None) -> DataFrame:
+def _region_sums(
+    df: DataFrame, regions: DataFrame, value: Column, years: list[int] | None, by: str = "region"
+) -> DataFrame:
     rows = df if years is None else df.where(F.col("year").isin(years))
-    joined = rows.join(regions.select("country_code", "region"), "country_code").where(
-        F.col("region") != F.lit(presets.WORLD_REGION)
-    )
+    lookup = regions.select("country_code", "region", *([by] if by != "region" else []))
+    joined = rows.join(lookup, "country_code").where(F.col("region") != F.lit(presets.WORLD_REGION))
     return joined.withColumn("__v", value)
 
 
@@ -154,23 +155,25 @@ def group_share(
     regions: DataFrame,
     start: int = presets.START_YEAR,
     end: int = presets.END_YEAR,
+    by: str = "region",
 ) -> DataFrame:
-    """Forest share per region in ``start`` and ``end``, each a ratio of independent sums.
+    """Forest share per group of territories in ``start`` and ``end``, each a ratio of independent sums.
 
-    Forest and land are joined to regions by code separately and summed per region, so a
-    territory with land but no forest value still counts in the denominator. One row per
-    region with both forest and land rows in those years.
+    Forest and land are joined to regions by code separately and summed per group (a regions
+    column, the region by default; the world row is left out), so a territory with land but no
+    forest value still counts in the denominator. One row per group with both forest and land
+    rows in those years; a NULL group value is a group of its own.
     """
-    f = _region_sums(forest, regions, F.col(FOREST), ["region"], [start, end]).groupBy("region").agg(
+    f = _region_sums(forest, regions, F.col(FOREST), [start, end], by).groupBy(by).agg(
         F.sum(F.when(F.col("year") == start, F.col("__v"))).alias("f_start"),
         F.sum(F.when(F.col("year") == end, F.col("__v"))).alias("f_end"),
     )
-    lnd = _region_sums(land, regions, sq_mi_to_sq_km(F.col(LAND_MI)), ["region"], [start, end]).groupBy("region").agg(
+    lnd = _region_sums(land, regions, sq_mi_to_sq_km(F.col(LAND_MI)), [start, end], by).groupBy(by).agg(
         F.sum(F.when(F.col("year") == start, F.col("__v"))).alias("l_start"),
         F.sum(F.when(F.col("year") == end, F.col("__v"))).alias("l_end"),
     )
-    return f.join(lnd, "region").select(
-        "region",
+    return f.join(lnd, f[by].eqNullSafe(lnd[by])).select(
+        f[by].alias(by),
         round2(share_percent(F.col("f_start"), F.col("l_start"))).alias("forest_percent_1990"),
         round2(share_percent(F.col("f_end"), F.col("l_end"))).alias("forest_percent_2016"),
     )
@@ -178,10 +181,10 @@ def group_share(
 
 def group_share_by_year(forest: DataFrame, land: DataFrame, regions: DataFrame) -> DataFrame:
     """Forest share per region and year over the whole panel (same rules as :func:`group_share`)."""
-    f = _region_sums(forest, regions, F.col(FOREST), ["region", "year"], None).groupBy("region", "year").agg(
+    f = _region_sums(forest, regions, F.col(FOREST), None).groupBy("region", "year").agg(
         F.sum("__v").alias("forest_sqkm")
     )
-    lnd = _region_sums(land, regions, sq_mi_to_sq_km(F.col(LAND_MI)), ["region", "year"], None).groupBy(
+    lnd = _region_sums(land, regions, sq_mi_to_sq_km(F.col(LAND_MI)), None).groupBy(
         "region", "year"
     ).agg(F.sum("__v").alias("land_sqkm"))
     return f.join(lnd, ["region", "year"]).select(

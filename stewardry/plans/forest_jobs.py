@@ -72,6 +72,11 @@ def region_forest_share(spark: SparkSession, base_dir: str, start: int = START,
     return panel.group_share(*_inputs(spark, base_dir), start, end)
 
 
+def income_group_forest_share(spark: SparkSession, base_dir: str, start: int = START, end: int = END) -> DataFrame:
+    """Forest share of land per income group in the start and end years, by the regional rules."""
+    return panel.group_share(*_inputs(spark, base_dir), start, end, by="income_group")
+
+
 def region_forest_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.group_share_by_year(*_inputs(spark, base_dir))
 

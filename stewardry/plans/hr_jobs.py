@@ -531,6 +531,26 @@ def salary_by_department_level(spark: SparkSession, base_dir: str, as_of: str |
     )
 
 
+def hr_attrition_by_department(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    """Leavers per cleaned department among accepted employees, for retention reviews.
+
+    headcount counts accepted rows per department (NULL is a group); leavers are rows whose
+    status is 'resigned' or 'terminated'; attrition_percent = leavers / headcount x 100, rounded
+    to 2 places. One aggregate over the accepted rows.
+    """
+    plan = plan_employee_load(spark, base_dir, as_of, dims=False)
+    leaver = F.col("status").isin(list(presets.LEAVER_STATUSES))
+    counts = plan.accepted_unchecked.groupBy("department").agg(
+        F.count(F.lit(1)).alias("headcount"), F.count_if(leaver).alias("leavers")
+    )
+    return counts.select(
+        "department",
+        "headcount",
+        F.col("leavers").cast("long"),
+        F.round(F.col("leavers") / F.col("headcount") * F.lit(100.0), 2).alias("attrition_percent"),
+    )
+
+
 def headcount_by_location_mode(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     rows = plan_employee_load(spark, base_dir, as_of).star_rows()
     return rows.groupBy("country", "city", "work_mode").agg(

@@ -1,0 +1,40 @@
+WITH filled AS (
+  SELECT *, coalesce(salary, 0) AS salary_f, coalesce(performance_rating, 'Unknown') AS rating_f,
+         CASE WHEN hire_date IS NULL THEN experience_years
+              ELSE CAST(year(AS_OF) - year(hire_date)
+                   - CASE WHEN CAST(date_add(hire_date, to_years(CAST(year(AS_OF) - year(hire_date) AS INTEGER))) AS TIMESTAMP) > AS_OF
+                          THEN 1 ELSE 0 END AS INTEGER) END AS exp_f
+  FROM hr_raw
+), staged AS (
+  SELECT employee_id,
+         trim(regexp_replace(trim(trim(regexp_replace(trim(full_name, ' '), '^(?:Mr|Mrs|Ms|Miss|Dr|Prof|Univ\.Prof|Dipl\.-Ing|Sig\.ra)\.?\s+', ''), ' '), ' '),
+                             '\s+(?:(?:MBA|B\.Sc|B\.A|B\.Eng|Jr|Sr)\.?|II|III)$', ''), ' ') AS full_name,
+         lower(trim(department, ' ')) AS department, lower(trim(job_title, ' ')) AS job_title, hire_date,
+         lower(trim(rating_f, ' ')) AS performance_rating, CAST(exp_f AS SMALLINT) AS experience_years,
+         lower(trim(status, ' ')) AS status, lower(trim(work_mode, ' ')) AS work_mode, salary_f AS salary, year,
+         lower(trim(country, ' ')) AS country, lower(trim(city, ' ')) AS city, age, lower(trim(job_level, ' ')) AS job_level,
+         extracted_at
+  FROM filled
+), flagged AS (
+  SELECT *,
+         (salary <= 0 OR performance_rating = 'unknown' OR experience_years < 0) AS bad,
+         concat_ws('',
+           CASE WHEN salary <= 0 THEN 'invalid_salary; ' END,
+           CASE WHEN performance_rating = 'unknown' THEN 'invalid_performance_rating; ' END,
+           CASE WHEN experience_years < 0 THEN 'invalid_experience_year; ' END,
+           CASE WHEN job_level = 'junior' AND (job_title LIKE '%director%' OR job_title LIKE '%cfo%'
+                     OR job_title LIKE '%chief%' OR job_title LIKE '%vp%') THEN 'check position and level' END) AS error_reason
+  FROM staged
+), quarantine AS (
+  SELECT row_number() OVER (ORDER BY employee_id ASC NULLS FIRST, full_name ASC NULLS FIRST, error_reason ASC NULLS FIRST) AS quarantine_id,
+         employee_id, full_name, error_reason, AS_OF AS failed_at
+  FROM flagged WHERE bad
+), accepted AS (
+  SELECT employee_id, full_name, department, job_title, hire_date, performance_rating, experience_years, status,
+         work_mode, salary, CAST(year AS SMALLINT) AS year, country, city, CAST(age AS SMALLINT) AS age, job_level
+  FROM flagged f
+  WHERE NOT EXISTS (SELECT 1 FROM quarantine q WHERE q.employee_id = f.employee_id)
+)
+SELECT department, count(*) AS headcount, count(*) FILTER (WHERE status IN ('resigned', 'terminated')) AS leavers,
+       R2(count(*) FILTER (WHERE status IN ('resigned', 'terminated')) / count(*) * 100.0) AS attrition_percent
+FROM accepted GROUP BY department

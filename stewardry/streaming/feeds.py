@@ -202,6 +202,21 @@ def hr_feed_stream_load(
     return stream_clean_table(spark, base)
 
 
+def hr_feed_stream_quarantine(
+    spark: SparkSession,
+    base_dir: str,
+    pattern: str = "hr_raw.parquet",
+    as_of: str | None = None,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The quarantine a streamed load ends with, numbered exactly as the batch quarantine."""
+    as_of = resolve_as_of(spark, as_of)
+    hr_feed_stream_load(spark, base_dir, pattern, as_of, root, max_files_per_trigger)
+    base = stream_dir(spark, f"hr_load-{as_of}", f"{base_dir}/{pattern}", root)
+    return stream_quarantine_table(spark, base, as_of)
+
+
 def _stream_logs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     q_schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in ("employee_id", "full_name", "error_reason")]

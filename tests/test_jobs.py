@@ -111,6 +111,8 @@ def test_streams_restart_without_loss_or_double_counting(spark, small, tmp_path)
         assert _bag(latest) == _bag(hr_jobs.hr_latest_record_per_employee(spark, small))
         assert _bag(dups) == _bag(hr_jobs.hr_duplicate_ids(spark, small))
         assert _bag(loaded) == _bag(hr_jobs.hr_clean_employees_load(spark, small, root=root))
+        quarantined = feeds.hr_feed_stream_quarantine(spark, str(feed), "hr_raw-*.parquet", root=root)
+        assert _bag(quarantined) == _bag(hr_jobs.hr_quarantine_load(spark, small, root=root))
 
 
 def test_forest_stream_totals_match_batch(spark, small, tmp_path):
