@@ -80,7 +80,10 @@ def quarantine_rows(staged: DataFrame, as_of: str) -> DataFrame:
     """Rejected rows with every applicable reason, numbered 1..n by id, name and reason.
 
     Numbering is distributed (see :mod:`stewardry.operators.ordering`); quarantine grows with
-    the feed, so it is never brought into one partition or broadcast.
+    the feed, so it is never brought into one partition or broadcast. Rows with equal keys are
+    exact copies (the run time is one value), and a re-sent batch can make such a group a large
+    share of the feed, so copies are spread over buckets; ``staged`` must come straight from a
+    file scan with no shuffle in between, which every caller does.
     """
     bad = staged.where(rejected()).select(
         "employee_id",
@@ -88,7 +91,7 @@ def quarantine_rows(staged: DataFrame, as_of: str) -> DataFrame:
         error_reason().alias("error_reason"),
         as_of_timestamp(as_of).alias("failed_at"),
     )
-    return dense_ids(bad, ["employee_id", "full_name", "error_reason"], "quarantine_id")
+    return dense_ids(bad, ["employee_id", "full_name", "error_reason"], "quarantine_id", split_copies=True)
 
 
 def exclude_quarantined(staged: DataFrame, quarantine: DataFrame, key: str = "employee_id") -> DataFrame:

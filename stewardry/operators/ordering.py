@@ -6,6 +6,10 @@ of its sort key and equal keys always share a bucket. Each bucket is ranked by a
 partitioned window, and a small prefix sum over the per-bucket counts (one row per bucket,
 bounded by ``max_buckets``) turns bucket-local positions into global ones. The result does not
 depend on where the splits fall, and recomputing a lost partition gives the same ids.
+
+Ranks are taken over the distinct keys with their row counts, so a key shared by a large
+share of the rows never lands in one task; row numbers can likewise spread a large group of
+equal keys over several buckets (``split_copies``).
 """
 
 from __future__ import annotations
@@ -17,6 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stewardry.operators.joins import broadcast_if_small
+
+
+COPY_ID = "__copy_id"
+
 
 @dataclass(frozen=True)
 class Key:
@@ -119,36 +128,29 @@ def sample_splits(
     return splits
 
 
-def add_order_index(
-    df: DataFrame,
-    order: Sequence[str | Key],
-    out: str,
-    method: str = "row_number",
-    rows_per_bucket: int = 2_000_000,
-    max_buckets: int = 256,
-    splits: Sequence[Sequence] | None = None,
+def _positions(
+    df: DataFrame, keys: Sequence[Key], out: str, splits: Sequence[Sequence], weight: str | None = None
 ) -> DataFrame:
-    """Add ``out``: a global ``row_number`` (1..n) or ``rank`` (ties share, gaps follow).
+    """Add ``out``: the 1-based position of each row in key order.
 
-    Equivalent to ``F.row_number()`` / ``F.rank()`` over ``Window.orderBy(order)`` without
-    collapsing the data into one partition. ``row_number`` is deterministic when the order
-    keys are unique; rows with equal keys may be numbered in either order.
+    Without ``weight`` it is the row number. With ``weight``, each row stands for that many
+    rows, so ``out`` is one more than the total weight of the rows before it.
     """
-    keys = keys_of(order)
-    if splits is None:
-        splits = sample_splits(df, keys, rows_per_bucket, max_buckets)
     bucket = "__order_bucket"
     tagged = df.withColumn(bucket, _bucket_expr(keys, splits) if splits else F.lit(0))
-    fn = {"row_number": F.row_number, "rank": F.rank}[method]
-    local = tagged.withColumn(
-        out, fn().over(Window.partitionBy(bucket).orderBy(*[k.sort_expr() for k in keys]))
-    )
+    w = Window.partitionBy(bucket).orderBy(*[k.sort_expr() for k in keys])
+    if weight is None:
+        local = tagged.withColumn(out, F.row_number().over(w))
+    else:
+        running = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        local = tagged.withColumn(out, running - F.col(weight) + F.lit(1))
     if not splits:
         return local.withColumn(out, F.col(out).cast("long")).drop(bucket)
     # One row per bucket: a bounded, tiny table, so broadcasting it is safe at any scale.
+    size = F.count(F.lit(1)) if weight is None else F.sum(weight)
     offsets = (
         tagged.groupBy(bucket)
-        .agg(F.count(F.lit(1)).alias("__bucket_rows"))
+        .agg(size.alias("__bucket_rows"))
         .withColumn(
             "__bucket_offset",
             F.coalesce(
@@ -167,13 +169,70 @@ def add_order_index(
     )
 
 
+def add_order_index(
+    df: DataFrame,
+    order: Sequence[str | Key],
+    out: str,
+    method: str = "row_number",
+    rows_per_bucket: int = 2_000_000,
+    max_buckets: int = 256,
+    splits: Sequence[Sequence] | None = None,
+    split_copies: bool = False,
+) -> DataFrame:
+    """Add ``out``: a global ``row_number`` (1..n) or ``rank`` (ties share, gaps follow).
+
+    Equivalent to ``F.row_number()`` / ``F.rank()`` over ``Window.orderBy(order)`` without
+    collapsing the data into one partition. ``row_number`` is deterministic when the order
+    keys are unique; rows with equal keys may be numbered in either order.
+
+    ``rank`` is computed over the distinct keys, each weighted by its row count (combined
+    map-side, so a key held by a third of the rows is one row there): a key's rank is one more
+    than the rows before it. The ranks join back to the rows on the keys, NULL matching NULL;
+    the join is a broadcast when the distinct keys are few, and otherwise a shuffle join whose
+    hot keys adaptive execution splits. ``splits``, when given, cut the distinct keys.
+
+    With ``split_copies`` (``row_number`` only), a row id taken from the input partitions is the
+    last sort key, so a large group of rows with equal keys is cut into several buckets instead
+    of being sorted by one task. The id is a pure function of the input's partitioning, so the
+    input must be a narrow derivation of a file scan (no shuffle before this call); a lost task
+    then recomputes the same ids.
+    """
+    keys = keys_of(order)
+    if method == "rank":
+        if split_copies:
+            raise ValueError("split_copies applies to row_number only: ties of a rank must share it")
+        names = [k.name for k in keys]
+        counted = df.groupBy(*names).agg(F.count(F.lit(1)).alias("__key_rows"))
+        if splits is None:
+            splits = sample_splits(counted, keys, rows_per_bucket, max_buckets)
+        ranks = _positions(counted, keys, out, splits, weight="__key_rows")
+        ranks = ranks.select(*[F.col(c).alias(f"__key{i}") for i, c in enumerate(names)], out)
+        ranks = broadcast_if_small(ranks)
+        cond = [F.col(c).eqNullSafe(F.col(f"__key{i}")) for i, c in enumerate(names)]
+        return df.join(ranks, cond, "inner").drop(*[f"__key{i}" for i in range(len(names))])
+    if method != "row_number":
+        raise ValueError(f"unknown method {method!r}")
+    if split_copies:
+        df = df.withColumn(COPY_ID, F.monotonically_increasing_id())
+        keys = [*keys, Key(COPY_ID)]
+    if splits is None:
+        splits = sample_splits(df, keys, rows_per_bucket, max_buckets)
+    return _positions(df, keys, out, splits).drop(COPY_ID)
+
+
 def dense_ids(
     df: DataFrame,
     order: Sequence[str | Key],
     out: str,
     rows_per_bucket: int = 2_000_000,
     max_buckets: int = 256,
+    split_copies: bool = False,
 ) -> DataFrame:
-    """Ids 1..n in the given order, for surrogate keys; ``out`` comes first."""
-    indexed = add_order_index(df, order, out, "row_number", rows_per_bucket, max_buckets)
+    """Ids 1..n in the given order, for surrogate keys; ``out`` comes first.
+
+    ``split_copies`` spreads rows with equal keys over buckets (see :func:`add_order_index`).
+    """
+    indexed = add_order_index(
+        df, order, out, "row_number", rows_per_bucket, max_buckets, split_copies=split_copies
+    )
     return indexed.select(out, *[c for c in df.columns])

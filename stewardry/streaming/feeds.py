@@ -240,7 +240,7 @@ def stream_quarantine_table(spark: SparkSession, base: str, as_of: str) -> DataF
     """The quarantine of a streamed load, numbered as the batch load numbers it."""
     quarantine, _ = _stream_logs(spark, base)
     rows = quarantine.drop(BATCH).withColumn("failed_at", as_of_timestamp(as_of))
-    return dense_ids(rows, ["employee_id", "full_name", "error_reason"], "quarantine_id")
+    return dense_ids(rows, ["employee_id", "full_name", "error_reason"], "quarantine_id", split_copies=True)
 
 
 # --- forest panel ----------------------------------------------------------------------------

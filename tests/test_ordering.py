@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stewardry.operators.ordering import Key, add_order_index, dense_ids
+from stewardry.operators.ordering import COPY_ID, Key, add_order_index, dense_ids, sample_splits
 
 
 def _data(spark, n=3000, seed=3):
@@ -64,3 +64,33 @@ def test_no_single_partition_window_in_plan(spark):
     df = _data(spark)
     plan = add_order_index(df, [Key("b")], "r", "rank", rows_per_bucket=200)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_copies_are_spread_over_buckets_and_numbered_once(spark):
+    hot = [("hot", 1.0)] * 2000
+    rest = [(f"k{i:03d}", float(i % 7)) for i in range(500)]
+    df = spark.createDataFrame(hot + rest, "a string, b double").repartition(5)
+    keys = [Key("a"), Key("b")]
+    ids = dense_ids(df, keys, "k", rows_per_bucket=100, max_buckets=64, split_copies=True)
+    rows = ids.orderBy("k").collect()
+    assert [r["k"] for r in rows] == list(range(1, len(rows) + 1))
+    assert sorted((r["a"], r["b"]) for r in rows) == sorted(hot + rest)
+    assert [(r["a"], r["b"]) for r in rows] == sorted(hot + rest)
+    tagged = df.withColumn(COPY_ID, F.monotonically_increasing_id())
+    splits = sample_splits(tagged, [*keys, Key(COPY_ID)], rows_per_bucket=100, max_buckets=64)
+    assert sum(1 for s in splits if s[0] == "hot") >= 2
+
+
+def test_split_copies_refuses_rank(spark):
+    with pytest.raises(ValueError):
+        add_order_index(_data(spark), [Key("b")], "r", "rank", split_copies=True)
+
+
+def test_rank_with_a_hot_key_equals_plain_window(spark):
+    rnd = random.Random(11)
+    rows = [(i, None if i % 3 == 0 else (7.0 if i % 3 == 1 else round(rnd.uniform(-5, 5), 1))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, b double")
+    for order in ([Key("b")], [Key("b", descending=True, nulls_first=False)]):
+        plain = df.withColumn("r", F.rank().over(Window.orderBy(*[k.sort_expr() for k in order])))
+        bucketed = add_order_index(df, order, "r", "rank", rows_per_bucket=20, max_buckets=64)
+        assert {r["id"]: r["r"] for r in bucketed.collect()} == {r["id"]: r["r"] for r in plain.collect()}
