@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stewardry.functions import presets
 from stewardry.functions.dates import as_of_wallclock
 from stewardry.functions.numeric import in_smallint, round2
 from stewardry.functions.text import contains_any, fold_key
-from stewardry.operators.joins import DEFAULT_MAX_ROWS, join_small
+from stewardry.operators.joins import DEFAULT_MAX_ROWS, join_small, rows_if_small
 from stewardry.sources.publish import materialize
 
 
@@ -150,15 +151,20 @@ def find_outliers_iterative(
     threshold: float = presets.ZSCORE_THRESHOLD,
     cols: Sequence[str] = ("employee_id", "full_name", "job_level", "salary"),
     max_passes: int = 1000,
+    max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Flag outliers pass by pass, recomputing each group's statistics over unflagged rows.
 
     Which pass flags a row follows from the sequence of per-group statistics alone, so only
-    that history (one mean and deviation per group and pass) is carried between passes; the
-    rows are written once and scanned once per pass. Each scan both counts the rows the newest
-    pass flags and computes the next pass's statistics over the rows still unflagged, and its
-    result is one row per group. Stops after a pass that flags nothing. Output: ``cols`` plus
-    ``pass``, the pass that flagged the row.
+    that history is carried between passes: a table with one row per group and one mean and
+    deviation per pass. The rows are written once and scanned once per pass; each scan counts
+    the rows the newest pass flags and computes the next pass's statistics over the rows still
+    unflagged. The number of groups is fixed after the first pass, so it is checked once
+    against the row cap. Under the cap the history is a literal table broadcast to the rows
+    (the same bound as any broadcast); above it the history is written to the checkpoint
+    folder after every pass and joined by shuffle, and only the flagged total reaches the
+    driver. Stops after a pass that flags nothing. Output: ``cols`` plus ``pass``, the pass
+    that flagged the row.
     """
     spark = df.sparkSession
     rows = materialize(
@@ -167,43 +173,54 @@ def find_outliers_iterative(
         .select(*dict.fromkeys([*cols, value, "__k"]))
     )
     x = F.col(value).cast("double")
-
-    def flagged_pass(history: list[dict]) -> DataFrame:
-        # One row per group with the mean and deviation of every pass so far, side by side,
-        # and a CASE chain picking the first pass whose z-score exceeds the threshold.
-        levels = sorted({k for stats in history for k in stats})
-        names = [c for n in range(1, len(history) + 1) for c in (f"__m{n}", f"__s{n}")]
-        table = spark.createDataFrame(
-            [(k, *[v for stats in history for v in stats.get(k, (None, None))]) for k in levels],
-            "__k string" + "".join(f", {c} double" for c in names),
-        )
-        if len(levels) <= DEFAULT_MAX_ROWS:
-            table = F.broadcast(table)
+    first_stats = rows.groupBy("__k").agg(F.avg(x).alias("__m1"), F.stddev_samp(x).alias("__s1"))
+    small_rows = rows_if_small(first_stats, max_rows)
+    small = small_rows is not None
+    if small:
+        history = spark.createDataFrame(small_rows, first_stats.schema)
+        by_group = {r["__k"]: tuple(r) for r in small_rows}
+    else:
+        history = materialize(first_stats)
+
+    def flagged_pass(history: DataFrame, passes: int) -> DataFrame:
+        # A CASE chain picking the first pass whose z-score exceeds the threshold.
         first = None
-        for n in range(1, len(history) + 1):
+        for n in range(1, passes + 1):
             hit = F.coalesce(F.try_divide(F.abs(x - F.col(f"__m{n}")), F.col(f"__s{n}")) > F.lit(threshold), F.lit(False))
             first = F.when(hit, F.lit(n)) if first is None else first.when(hit, F.lit(n))
-        return rows.join(table, "__k", "left").withColumn("pass", first).drop(*names)
-
-    def stats_of(collected) -> dict:
-        return {r["__k"]: (r["mean"], r["sd"]) for r in collected}
+        stats = F.broadcast(history) if small else history
+        joined = rows.join(stats, "__k", "left").withColumn("pass", first)
+        return joined.drop(*[c for c in history.columns if c != "__k"])
 
-    history = [stats_of(rows.groupBy("__k").agg(F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd")).collect())]
+    passes = 1
     for n in range(1, max_passes + 1):
+        unflagged = F.col("pass").isNull()
         summary = (
-            flagged_pass(history)
+            flagged_pass(history, n)
             .groupBy("__k")
             .agg(
-                F.count_if(F.col("pass") == n).alias("flagged"),
-                F.avg(F.when(F.col("pass").isNull(), x)).alias("mean"),
-                F.stddev_samp(F.when(F.col("pass").isNull(), x)).alias("sd"),
+                F.count_if(F.col("pass") == n).alias("__flagged"),
+                F.avg(F.when(unflagged, x)).alias(f"__m{n + 1}"),
+                F.stddev_samp(F.when(unflagged, x)).alias(f"__s{n + 1}"),
             )
-            .collect()
         )
-        if not any(r["flagged"] for r in summary):
-            break
-        history.append(stats_of(summary))
-    return flagged_pass(history).where(F.col("pass").isNotNull()).select(*cols, F.col("pass").cast("int").alias("pass"))
+        if small:
+            # One row per group, as many as the first pass proved small.
+            got = summary.collect()
+            if not sum(r["__flagged"] for r in got):
+                break
+            for r in got:
+                by_group[r["__k"]] = by_group[r["__k"]] + (r[f"__m{n + 1}"], r[f"__s{n + 1}"])
+            added = [T.StructField(f"__m{n + 1}", T.DoubleType()), T.StructField(f"__s{n + 1}", T.DoubleType())]
+            schema = T.StructType(history.schema.fields + added)
+            history = spark.createDataFrame(list(by_group.values()), schema)
+        else:
+            extended = materialize(history.join(summary, "__k", "left"))
+            if not extended.agg(F.sum("__flagged")).first()[0]:
+                break
+            history = extended.drop("__flagged")
+        passes = n + 1
+    return flagged_pass(history, passes).where(F.col("pass").isNotNull()).select(*cols, F.col("pass").cast("int").alias("pass"))
 
 
 def find_smallint_overflow(
