@@ -197,8 +197,8 @@ FACT_CONTRACT = Contract(
 )
 
 
-def _row_rule(contract: Contract, rule: str, col: str) -> Column:
-    c = F.col(col)
+def _row_rule(contract: Contract, rule: str, col: str, expr: Column | None = None) -> Column:
+    c = F.col(col) if expr is None else expr
     if rule == "not_null":
         return c.isNull()
     if rule == "max_length":
@@ -256,6 +256,61 @@ def check_contract(df: DataFrame, contract: Contract) -> DataFrame:
     return out.select(F.lit(contract.table).alias("table_name"), "rule", "column_name", "violations")
 
 
+@dataclass(frozen=True)
+class KeyedView:
+    """A table that is a row-for-row view of a shared frame, for :func:`check_contracts_by_key`.
+
+    ``rows`` selects the frame rows that belong to the table (all when None); ``columns`` maps a
+    table column to its expression over the frame (same-named frame column when absent).
+    """
+
+    contract: Contract
+    rows: Column | None = None
+    columns: Mapping[str, Column] = field(default_factory=dict)
+
+    def column(self, name: str) -> Column:
+        return self.columns.get(name, F.col(name))
+
+
+def check_contracts_by_key(frame: DataFrame, views: Sequence[KeyedView]) -> DataFrame:
+    """:func:`check_contract` for several tables sharing one primary key column, in one pass.
+
+    The tables must be row-for-row views of ``frame`` whose key is the same frame column. One
+    grouped count by that key serves every table: per group, each table's row count and row-rule
+    counts (combined map-side), then one tiny aggregate over the groups. So the key is shuffled
+    once, not once per table. Output rows equal the union of each table's own report.
+    """
+    key = views[0].contract.primary_key
+    if key is None or any(v.contract.primary_key != key or v.contract.unique for v in views):
+        raise ValueError("views must share one primary key and declare no unique rule")
+    per_key_aggs, totals, entries = [], [], []
+    for i, v in enumerate(views):
+        member = F.lit(True) if v.rows is None else F.coalesce(v.rows, F.lit(False))
+        n = f"__n{i}"
+        per_key_aggs.append(F.count_if(member).alias(n))
+        for j, (rule, col) in enumerate(r for r in v.contract.rules() if r[0] != "primary_key"):
+            name = f"__v{i}_{j}"
+            per_key_aggs.append(F.count_if(member & _row_rule(v.contract, rule, col, v.column(col))).alias(name))
+            totals.append(F.sum(name).alias(name))
+            entries.append((v.contract.table, rule, col, name))
+        broken = (F.col(n) > 0) & (F.col(key).isNull() | (F.col(n) > 1))
+        totals.append(F.sum(F.when(broken, F.col(n))).alias(f"__pk{i}"))
+        entries.append((v.contract.table, "primary_key", key, f"__pk{i}"))
+    summed = frame.groupBy(F.col(key).alias(key)).agg(*per_key_aggs).agg(*totals)
+    arr = F.array(
+        *[
+            F.struct(
+                F.lit(t).alias("table_name"),
+                F.lit(r).alias("rule"),
+                F.lit(c).alias("column_name"),
+                F.coalesce(F.col(name), F.lit(0)).cast("long").alias("violations"),
+            )
+            for t, r, c, name in entries
+        ]
+    )
+    return summed.select(F.inline(arr))
+
+
 def build_dimension(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     """Distinct values of ``cols`` (NULL included) numbered 1..n in ascending binary order, NULL first."""
     distinct = df.select(*cols).distinct()
@@ -275,14 +330,17 @@ def build_entity_dimension(accepted: DataFrame, cols: Sequence[str] = EMPLOYEE_D
     return accepted.select(*cols)
 
 
-def attach_dimension_ids(accepted: DataFrame, department: DataFrame, location: DataFrame) -> DataFrame:
-    """Accepted rows with their department and location ids (inner equality joins, so NULLs drop).
+def attach_dimension_ids(
+    accepted: DataFrame, department: DataFrame, location: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Accepted rows with their department and location ids.
 
-    The dimensions hold one row per distinct value; each is broadcast when its size is proven
-    small and joined by shuffle otherwise.
+    Equality joins, so with the default inner join a NULL department, country or city drops the
+    row; a left join keeps it with a NULL id. The dimensions hold one row per distinct value;
+    each is broadcast when its size is proven small and joined by shuffle otherwise.
     """
-    return accepted.join(broadcast_if_small(department), "department").join(
-        broadcast_if_small(location), ["country", "city"]
+    return accepted.join(broadcast_if_small(department), "department", how).join(
+        broadcast_if_small(location), ["country", "city"], how
     )
 
 

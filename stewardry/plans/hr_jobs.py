@@ -346,18 +346,43 @@ class EmployeeLoad:
     def clean_report(self) -> DataFrame:
         return load.check_contract(self.accepted_unchecked, load.CLEAN_CONTRACT)
 
-    def star_report(self) -> DataFrame:
-        parts = [
+    def _keyed_report(self, with_clean: bool) -> DataFrame:
+        # Clean table, employee dimension and fact are row-for-row views of the accepted rows
+        # with their dimension ids: fact rows are those both ids matched, as the inner joins
+        # keep. One grouped pass by employee_id checks all three.
+        frame = load.attach_dimension_ids(self.accepted_unchecked, self.department, self.location, "left")
+        views = [
+            load.KeyedView(load.EMPLOYEE_CONTRACT),
+            load.KeyedView(
+                load.FACT_CONTRACT,
+                rows=F.col("department_id").isNotNull() & F.col("location_id").isNotNull(),
+                columns={"hire_year": F.col("year")},
+            ),
+        ]
+        if with_clean:
+            views.insert(0, load.KeyedView(load.CLEAN_CONTRACT))
+        return load.check_contracts_by_key(frame, views)
+
+    def _dimension_reports(self) -> list[DataFrame]:
+        return [
             load.check_contract(self.quarantine, load.QUARANTINE_CONTRACT),
             load.check_contract(self.department, load.DEPARTMENT_CONTRACT),
             load.check_contract(self.location, load.LOCATION_CONTRACT),
-            load.check_contract(self.employee, load.EMPLOYEE_CONTRACT),
-            load.check_contract(self.fact, load.FACT_CONTRACT),
         ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+
+    def star_report(self) -> DataFrame:
+        return _union([*self._dimension_reports(), self._keyed_report(with_clean=False)])
+
+    def all_reports(self) -> DataFrame:
+        """Clean and star contracts together, so one action runs every check."""
+        return _union([*self._dimension_reports(), self._keyed_report(with_clean=True)])
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def plan_employee_load(spark: SparkSession, base_dir: str, as_of: str | None = None, dims: bool = True) -> EmployeeLoad:
@@ -487,9 +512,8 @@ def star_schema_contract_check(spark: SparkSession, base_dir: str, as_of: str |
 def publish_employee_star(plan: EmployeeLoad, root: str | None = None) -> str:
     """Publish quarantine always, and the clean table with the star only if every contract holds."""
     spark = plan.staged.sparkSession
-    clean_ok = not _log_report(plan.clean_report(), "clean")
-    star_broken = [r for r in _log_report(plan.star_report(), "star") if r["table_name"] != "quarantine"]
-    ok = clean_ok and not star_broken
+    broken = _log_report(plan.all_reports(), "load")
+    ok = not [r for r in broken if r["table_name"] != "quarantine"]
     return publish_set(
         spark,
         STAR_SET,

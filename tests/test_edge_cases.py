@@ -329,3 +329,32 @@ def test_top_per_group_keeps_ties(spark):
     )
     got = sorted(r["country_name"] for r in panel.top_per_group(forest, regions, [2016]).collect())
     assert got == ["Aa", "Bb"]
+
+
+def test_keyed_contract_check_equals_one_check_per_table(spark):
+    # Repeated, NULL and over-long keys; a view that holds only some rows.
+    rows = [
+        ("a", "x" * 60, 1, None),
+        ("a", "ok", 2, 5),
+        (None, "ok", 3, 5),
+        (None, None, None, 7),
+        ("b", "ok", 40000, 1),
+        ("c", "ok", 4, None),
+        ("d" * 51, "ok", 5, 2),
+    ]
+    frame = spark.createDataFrame(rows, "k string, name string, n int, g int")
+    wide = load.Contract(table="wide", not_null=["k", "name", "n"], max_length={"k": 50, "name": 50}, smallint=["n"], primary_key="k")
+    part = load.Contract(table="part", not_null=["k", "grp"], max_length={"k": 50}, primary_key="k")
+    fused = load.check_contracts_by_key(
+        frame,
+        [
+            load.KeyedView(wide),
+            load.KeyedView(part, rows=F.col("g").isNotNull(), columns={"grp": F.col("g") * 2}),
+        ],
+    )
+    separate = load.check_contract(frame, wide).unionByName(
+        load.check_contract(frame.where(F.col("g").isNotNull()).withColumn("grp", F.col("g") * 2), part)
+    )
+    assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, separate.collect()))
+    by_rule = {(r["table_name"], r["rule"]): r["violations"] for r in fused.collect() if r["column_name"] == "k"}
+    assert by_rule[("wide", "primary_key")] == 4 and by_rule[("part", "primary_key")] == 2
