@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -79,21 +80,33 @@ def publish_set(
     set_name: str,
     tables: Mapping[str, DataFrame | None],
     root: str | None = None,
+    max_parallel: int = 4,
 ) -> str:
     """Write every table of ``tables`` for a fresh run, then commit them as one set.
 
     A value of ``None`` records the table as not written, with row count 0. Returns the run id.
+    The tables are independent, so up to ``max_parallel`` of them are written at once (Spark
+    schedules concurrent jobs from several threads); small tables then use slots a large one
+    leaves idle instead of waiting for it. The commit record is written only after every table
+    succeeded, so a failure in any write leaves the run uncommitted.
     """
     run_id = new_run_id()
     base = _set_dir(spark, set_name, root)
-    counts = []
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame | None]) -> tuple[str, int, bool]:
+        name, df = item
         if df is None:
-            counts.append((name, 0, False))
-            continue
+            return name, 0, False
         path = f"{base}/runs/{run_id}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        counts.append((name, spark.read.parquet(path).count(), True))
+        return name, spark.read.parquet(path).count(), True
+
+    items = list(tables.items())
+    if len(items) > 1 and max_parallel > 1:
+        with ThreadPoolExecutor(max_workers=min(max_parallel, len(items))) as pool:
+            counts = list(pool.map(write, items))
+    else:
+        counts = [write(item) for item in items]
     record = spark.createDataFrame(counts, _COMMIT_SCHEMA).coalesce(1)
     record.write.mode("errorifexists").parquet(f"{base}/commits/run_id={run_id}")
     return run_id
