@@ -388,11 +388,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def plan_employee_load(spark: SparkSession, base_dir: str, as_of: str | None = None, dims: bool = True) -> EmployeeLoad:
     """Stage, quarantine and accept once, then derive dimensions and fact from the accepted rows.
 
-    Staged rows feed quarantine and acceptance, and accepted rows feed four outputs, so each is
+    Staging is one narrow projection of the raw scan, so it is recomputed by its two consumers
+    (the quarantine rules read only a few columns) rather than written out as a full copy of
+    the raw table. The quarantine and the accepted rows feed several outputs each, so they are
     cut into the checkpoint folder once instead of being recomputed per consumer.
     """
     as_of = resolve_as_of(spark, as_of)
-    staged = materialize(clean.stage_employees(_raw(spark, base_dir), as_of))
+    staged = clean.stage_employees(_raw(spark, base_dir), as_of)
     quarantine = materialize(load.quarantine_rows(staged, as_of))
     unchecked = materialize(load.exclude_quarantined(staged, quarantine).select(*load.CLEAN_COLUMNS))
     accepted = unchecked.withColumns(
