@@ -456,10 +456,13 @@ def hr_load_reconciliation(spark: SparkSession, base_dir: str, as_of: str | None
     """Every raw row accounted for: quarantined, accepted, or excluded with a quarantined twin.
 
     One pass over the staged rows flagged by rule and by whether their id is quarantined; the
-    repeated-id count is a scalar subquery over the same rows.
+    repeated-id count is a scalar subquery over the same rows. Only the id and the rule flag are
+    needed, so only those two columns are checkpointed for the three consumers.
     """
     as_of = resolve_as_of(spark, as_of)
-    staged = materialize(clean.stage_employees(_raw(spark, base_dir), as_of).withColumn("__bad", load.rejected()))
+    staged = materialize(
+        clean.stage_employees(_raw(spark, base_dir), as_of).select("employee_id", load.rejected().alias("__bad"))
+    )
     bad_ids = staged.where(F.col("__bad") & F.col("employee_id").isNotNull()).select("employee_id").distinct()
     flagged = staged.join(bad_ids.withColumn("__q", F.lit(True)), "employee_id", "left").withColumn(
         "__q", F.coalesce("__q", F.lit(False))
