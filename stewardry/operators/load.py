@@ -98,7 +98,8 @@ def exclude_quarantined(staged: DataFrame, quarantine: DataFrame, key: str = "em
     """Rows whose key was never quarantined; one bad row removes every row with its key.
 
     An anti-join on the key (never a negated filter). NULL keys are never excluded. The
-    quarantined side is reduced to distinct keys first, which shares the join's partitioning.
+    quarantined side is reduced to distinct keys first, which shares the join's partitioning;
+    it may be the quarantine table or simply the rejected rows, as only their keys are read.
     """
     ids = quarantine.select(key).where(F.col(key).isNotNull()).distinct()
     return join_small(staged, ids, key, "left_anti")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -332,7 +333,7 @@ class EmployeeLoad:
     """Every intermediate of one employee load, each computed once."""
 
     staged: DataFrame
-    quarantine: DataFrame
+    as_of: str
     accepted_unchecked: DataFrame
     accepted: DataFrame
     department: DataFrame
@@ -340,6 +341,15 @@ class EmployeeLoad:
     employee: DataFrame
     fact: DataFrame
 
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """The numbered quarantine table, built only by jobs that publish or check it.
+
+        Numbering costs a count and a sample pass before the write; excluding rejected ids
+        does not need it, so jobs that only read accepted rows never pay for it.
+        """
+        return materialize(load.quarantine_rows(self.staged, self.as_of))
+
     def star_rows(self) -> DataFrame:
         return load.star_rows(self.accepted, self.department, self.location)
 
@@ -390,13 +400,14 @@ def plan_employee_load(spark: SparkSession, base_dir: str, as_of: str | None = N
 
     Staging is one narrow projection of the raw scan, so it is recomputed by its two consumers
     (the quarantine rules read only a few columns) rather than written out as a full copy of
-    the raw table. The quarantine and the accepted rows feed several outputs each, so they are
+    the raw table. Acceptance excludes the ids of rejected rows directly; the numbered
+    quarantine table is built on first use. The accepted rows feed several outputs, so they are
     cut into the checkpoint folder once instead of being recomputed per consumer.
     """
     as_of = resolve_as_of(spark, as_of)
     staged = clean.stage_employees(_raw(spark, base_dir), as_of)
-    quarantine = materialize(load.quarantine_rows(staged, as_of))
-    unchecked = materialize(load.exclude_quarantined(staged, quarantine).select(*load.CLEAN_COLUMNS))
+    rejected = staged.where(load.rejected()).select("employee_id")
+    unchecked = materialize(load.exclude_quarantined(staged, rejected).select(*load.CLEAN_COLUMNS))
     accepted = unchecked.withColumns(
         {
             "year": checked_smallint(F.col("year"), "year"),
@@ -410,7 +421,7 @@ def plan_employee_load(spark: SparkSession, base_dir: str, as_of: str | None = N
         department = location = None
     employee = load.build_entity_dimension(accepted)
     fact = load.build_fact(accepted, department, location) if dims else None
-    return EmployeeLoad(staged, quarantine, unchecked, accepted, department, location, employee, fact)
+    return EmployeeLoad(staged, as_of, unchecked, accepted, department, location, employee, fact)
 
 
 def hr_quarantine_load(spark: SparkSession, base_dir: str, as_of: str | None = None, root: str | None = None) -> DataFrame:
