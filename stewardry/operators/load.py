@@ -76,24 +76,33 @@ def error_reason(rules=presets.QUARANTINE_REASONS) -> Column:
     return F.concat_ws("", *[F.when(_holds(preds[name]), F.lit(text)) for text, name, _ in rules])
 
 
-def quarantine_rows(staged: DataFrame, as_of: str) -> DataFrame:
-    """Rejected rows with every applicable reason, numbered 1..n by id, name and reason.
+def rejected_rows(staged: DataFrame, as_of: str) -> DataFrame:
+    """Rejected rows with every applicable reason and the run time, not yet numbered."""
+    return staged.where(rejected()).select(
+        "employee_id",
+        "full_name",
+        error_reason().alias("error_reason"),
+        as_of_timestamp(as_of).alias("failed_at"),
+    )
+
+
+def number_quarantine(bad: DataFrame) -> DataFrame:
+    """Rejected rows numbered 1..n by id, name and reason as ``quarantine_id``.
 
     Numbering is distributed (see :mod:`stewardry.operators.ordering`); quarantine grows with
     the feed, so it is never brought into one partition or broadcast. Rows with equal keys are
     exact copies (the run time is one value), and a re-sent batch can make such a group a large
-    share of the feed, so copies are spread over buckets; ``staged`` must come straight from a
+    share of the feed, so copies are spread over buckets; ``bad`` must come straight from a
     file scan with no shuffle in between, which every caller does.
     """
-    bad = staged.where(rejected()).select(
-        "employee_id",
-        "full_name",
-        error_reason().alias("error_reason"),
-        as_of_timestamp(as_of).alias("failed_at"),
-    )
     return dense_ids(bad, ["employee_id", "full_name", "error_reason"], "quarantine_id", split_copies=True)
 
 
+def quarantine_rows(staged: DataFrame, as_of: str) -> DataFrame:
+    """Rejected rows with every applicable reason, numbered 1..n by id, name and reason."""
+    return number_quarantine(rejected_rows(staged, as_of))
+
+
 def exclude_quarantined(staged: DataFrame, quarantine: DataFrame, key: str = "employee_id") -> DataFrame:
     """Rows whose key was never quarantined; one bad row removes every row with its key.
 

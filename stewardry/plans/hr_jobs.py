@@ -333,7 +333,7 @@ class EmployeeLoad:
     """Every intermediate of one employee load, each computed once."""
 
     staged: DataFrame
-    as_of: str
+    rejected: DataFrame
     accepted_unchecked: DataFrame
     accepted: DataFrame
     department: DataFrame
@@ -346,9 +346,10 @@ class EmployeeLoad:
         """The numbered quarantine table, built only by jobs that publish or check it.
 
         Numbering costs a count and a sample pass before the write; excluding rejected ids
-        does not need it, so jobs that only read accepted rows never pay for it.
+        does not need it, so jobs that only read accepted rows never pay for it. The passes
+        read the checkpointed rejected rows, a small share of the input, not the raw table.
         """
-        return materialize(load.quarantine_rows(self.staged, self.as_of))
+        return materialize(load.number_quarantine(self.rejected))
 
     def star_rows(self) -> DataFrame:
         return load.star_rows(self.accepted, self.department, self.location)
@@ -400,13 +401,14 @@ def plan_employee_load(spark: SparkSession, base_dir: str, as_of: str | None = N
 
     Staging is one narrow projection of the raw scan, so it is recomputed by its two consumers
     (the quarantine rules read only a few columns) rather than written out as a full copy of
-    the raw table. Acceptance excludes the ids of rejected rows directly; the numbered
-    quarantine table is built on first use. The accepted rows feed several outputs, so they are
-    cut into the checkpoint folder once instead of being recomputed per consumer.
+    the raw table. The rejected rows and the accepted rows feed several outputs each, so they
+    are cut into the checkpoint folder once instead of being recomputed per consumer:
+    acceptance excludes the rejected ids, and the numbered quarantine table is built from the
+    rejected rows on first use.
     """
     as_of = resolve_as_of(spark, as_of)
     staged = clean.stage_employees(_raw(spark, base_dir), as_of)
-    rejected = staged.where(load.rejected()).select("employee_id")
+    rejected = materialize(load.rejected_rows(staged, as_of))
     unchecked = materialize(load.exclude_quarantined(staged, rejected).select(*load.CLEAN_COLUMNS))
     accepted = unchecked.withColumns(
         {
@@ -421,7 +423,7 @@ def plan_employee_load(spark: SparkSession, base_dir: str, as_of: str | None = N
         department = location = None
     employee = load.build_entity_dimension(accepted)
     fact = load.build_fact(accepted, department, location) if dims else None
-    return EmployeeLoad(staged, as_of, unchecked, accepted, department, location, employee, fact)
+    return EmployeeLoad(staged, rejected, unchecked, accepted, department, location, employee, fact)
 
 
 def hr_quarantine_load(spark: SparkSession, base_dir: str, as_of: str | None = None, root: str | None = None) -> DataFrame:
