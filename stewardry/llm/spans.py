@@ -29,10 +29,15 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_POWERS = np.cumprod(np.concatenate([[1], np.full(_BLOCK, _BASE)]).astype(np.uint64), dtype=np.uint64)
-_INVERSES = np.cumprod(
-    np.concatenate([np.array([1], np.uint64), np.full(_BLOCK, pow(_BASE, -1, 1 << 64), np.uint64)]), dtype=np.uint64
-)
+
+
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(_BLOCK + 1, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+_POWERS, _INVERSES = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
 class Texts(NamedTuple):
