@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stewardry.llm.decontaminate import find_benchmark
 from stewardry.llm.line_dedup import drop_shared_lines
 from stewardry.llm.mixing import mix_sources
+from stewardry.llm.near_duplicates import group_near_duplicates
 from stewardry.llm.quality import classify_quality
 
 
@@ -44,3 +45,9 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     scored = classify_quality(docs, _table(spark, base_dir, "labels"), learn_from=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its distinct 4-word n-grams, and the group that links of 85 % similarity form."""
+    groups = group_near_duplicates(_table(spark, base_dir, "documents"), width=4, percent=85)
+    return groups.withColumnRenamed("id", "doc_id")
