@@ -78,7 +78,7 @@ def piece_keys(document: np.ndarray, grams: np.ndarray, documents: int, percent:
         joins = (sizes > 0) & ((up == 0) | (100 * sizes >= percent * edges[table]))
         # The most n-grams in which a similar pair of this band differs; spare pieces allow for as many empty ones.
         differ = 2 * (edges[table + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = (differ + 16) // 32
+        spare = differ // 25 + np.sqrt(differ).astype(np.int64) // 2
         pieces = np.where(joins, differ + 1 + spare, 0)
         seed = 0
         while pieces.any():
