@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.llm.chat import format_chats, read_back, text_part
 from stewardry.llm.decontaminate import find_benchmark
 from stewardry.llm.line_dedup import drop_shared_lines
 from stewardry.llm.mixing import mix_sources
 from stewardry.llm.near_duplicates import group_near_duplicates
+from stewardry.llm.neighbours import find_neighbours
+from stewardry.llm.passages import drop_repeated_passages
 from stewardry.llm.quality import classify_quality
+from stewardry.llm.secrets import KINDS, find_secrets
+from stewardry.llm.token_counts import count_section_tokens
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -51,3 +56,50 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its distinct 4-word n-grams, and the group that links of 85 % similarity form."""
     groups = group_near_duplicates(_table(spark, base_dir, "documents"), width=4, percent=85)
     return groups.withColumnRenamed("id", "doc_id")
+
+
+def chat_digests(messages: DataFrame) -> DataFrame:
+    """Per conversation: digests of its turns and of the text that counts for the loss, read back from its formatted text."""
+    chats = read_back(format_chats(messages, text_part(F.col("text"))))
+    line = F.array_join(F.transform("read_turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chats.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.encode(line, "UTF-8"), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        _digest("learnt").alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how many credentials of each pattern it holds, and where all findings are."""
+    docs = find_secrets(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    fixed = F.filter("secrets", lambda s: s["kind"] != KINDS[3])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return docs.select(
+        "doc_id", *map(count, KINDS[:3]), F.sha2(F.encode(listed(fixed), "UTF-8"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
+
+
+def line_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per line of each document: where it lies and how many of the document's tokens are its own."""
+    return count_section_tokens(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its words, those in passages of 20 words that the corpus has earlier, and a digest of the rest."""
+    docs = drop_repeated_passages(_table(spark, base_dir, "documents"))
+    return docs.select(F.col("id").alias("doc_id"), "n_words", "n_removed", _digest("text").alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return find_neighbours(vectors, vectors.where("vec_id % 50 = 0")).withColumnRenamed("id", "vec_id")
