@@ -15,6 +15,7 @@ only documents that are still apart are then compared with the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,27 +60,35 @@ def _xor_by(slot: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def size_bands(percent: int) -> np.ndarray:
-    """Smallest size of each band; similar sizes lie in one band or in neighbouring ones."""
+@lru_cache
+def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(smallest size, pieces, spare pieces) of each band; similar sizes lie in one band or in neighbouring ones.
+
+    There is one piece more than a similar pair of the band can differ in, not counting the spare
+    ones. These allow for pieces that stay empty, as many as the smallest documents are likely to have.
+    """
     edges = [1]
     while edges[-1] < 1 << 40:
         edges.append(max(edges[-1] + 1, -(-edges[-1] * max(160, -(-10000 // percent)) // 100)))
-    return np.array(edges)
+    edges = np.array(edges)
+    needed = 2 * (edges[1:] - 1) * (100 - percent) // (100 + percent) + 1
+    spare = np.zeros_like(needed)
+    for _ in range(50):
+        empty = (needed + spare) * np.exp(-np.maximum(percent * edges[:-1] / 100, 1) / (needed + spare))
+        spare = np.where(edges[:-1] >= 20, np.floor(empty + np.sqrt(empty)), 0).astype(np.int64)
+    return edges, needed + spare, spare
 
 
 def piece_keys(document: np.ndarray, grams: np.ndarray, documents: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(document, key) such that any two documents of the given similarity have a key in common."""
     sizes = np.bincount(document, minlength=documents)
-    edges = size_bands(percent)
+    edges, pieces_of, spare_of = size_bands(percent)
     band = np.searchsorted(edges, sizes, "right") - 1
     found = []
     for up in (0, 1):
         table = band + up
         joins = (sizes > 0) & ((up == 0) | (100 * sizes >= percent * edges[table]))
-        # The most n-grams in which a similar pair of this band differs; spare pieces allow for as many empty ones.
-        differ = 2 * (edges[table + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = differ // 25 + np.sqrt(differ).astype(np.int64) // 2
-        pieces = np.where(joins, differ + 1 + spare, 0)
+        spare, pieces = spare_of[table], np.where(joins, pieces_of[table], 0)
         seed = 0
         while pieces.any():
             first = np.concatenate([[0], np.cumsum(pieces)])
@@ -158,7 +167,10 @@ def group_near_duplicates(
     have at least ``percent`` % of their union in common. A text of fewer words is a single n-gram;
     null texts and texts without words have none and are linked with nothing, as are rows without an
     id. Rows that repeat an id count as one document: what is linked with either is linked with both.
+    ``percent`` is 80 or more; below that the sketches would need more pieces than there are n-grams.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError(f"percent must be from 80 to 100, not {percent}")
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     heads = materialize(texts.withColumn("of", _summaries(width)).select("id", "of.*"))
     linked = heads.where("n > 0 and id is not null")
