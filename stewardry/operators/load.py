@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from stewardry.functions import presets
 from stewardry.functions.dates import as_of_timestamp
 from stewardry.functions.numeric import checked_smallint, in_smallint
-from stewardry.operators.joins import broadcast_if_small, join_small
 from stewardry.operators.ordering import Key, dense_ids
 from stewardry.operators.validate import keyword_conflict
+from stewardry.sources.publish import materialize
 
 CLEAN_COLUMNS = [
     "employee_id",
@@ -107,11 +107,11 @@ def exclude_quarantined(staged: DataFrame, quarantine: DataFrame, key: str = "em
     """Rows whose key was never quarantined; one bad row removes every row with its key.
 
     An anti-join on the key (never a negated filter). NULL keys are never excluded. The
-    quarantined side is reduced to distinct keys first, which shares the join's partitioning;
+    quarantined side is reduced to distinct keys and stored first, so that a hot key can be split;
     it may be the quarantine table or simply the rejected rows, as only their keys are read.
     """
     ids = quarantine.select(key).where(F.col(key).isNotNull()).distinct()
-    return join_small(staged, ids, key, "left_anti")
+    return staged.join(materialize(ids), key, "left_anti")
 
 
 def accepted_rows(staged: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -349,8 +349,8 @@ def attach_dimension_ids(
     row; a left join keeps it with a NULL id. The dimensions hold one row per distinct value;
     each is broadcast when its size is proven small and joined by shuffle otherwise.
     """
-    return accepted.join(broadcast_if_small(department), "department", how).join(
-        broadcast_if_small(location), ["country", "city"], how
+    return accepted.join(materialize(department), "department", how).join(
+        materialize(location), ["country", "city"], how
     )
 
 

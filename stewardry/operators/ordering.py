@@ -21,8 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardry.operators.joins import broadcast_if_small
-
+from stewardry.sources.publish import materialize
 
 COPY_ID = "__copy_id"
 
@@ -202,12 +201,13 @@ def add_order_index(
         if split_copies:
             raise ValueError("split_copies applies to row_number only: ties of a rank must share it")
         names = [k.name for k in keys]
+        df = materialize(df)  # ranks join back on their keys, so a key must not be computed twice
         counted = df.groupBy(*names).agg(F.count(F.lit(1)).alias("__key_rows"))
         if splits is None:
             splits = sample_splits(counted, keys, rows_per_bucket, max_buckets)
         ranks = _positions(counted, keys, out, splits, weight="__key_rows")
         ranks = ranks.select(*[F.col(c).alias(f"__key{i}") for i, c in enumerate(names)], out)
-        ranks = broadcast_if_small(ranks)
+        ranks = materialize(ranks)
         cond = [F.col(c).eqNullSafe(F.col(f"__key{i}")) for i, c in enumerate(names)]
         return df.join(ranks, cond, "inner").drop(*[f"__key{i}" for i in range(len(names))])
     if method != "row_number":

@@ -6,13 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stewardry.functions import presets
 from stewardry.functions.dates import as_of_wallclock
 from stewardry.functions.numeric import in_smallint, round2
 from stewardry.functions.text import contains_any, fold_key
-from stewardry.operators.joins import DEFAULT_MAX_ROWS, join_small, rows_if_small
 from stewardry.sources.publish import materialize
 
 
@@ -57,7 +55,7 @@ def find_shared_values(df: DataFrame, col: str = "full_name", out: str = "counts
     """Every row whose ``col`` value (case-insensitive, trailing spaces ignored) occurs more than once.
 
     A grouped count over the key, joined back to the rows. NULL never matches. The count side is
-    one row per key; the join is a shuffle on the key, with AQE splitting any skewed name.
+    one row per key and is stored first, so Spark knows its size and can split a hot name.
     """
     key = fold_key(col)
     counts = (
@@ -66,7 +64,7 @@ def find_shared_values(df: DataFrame, col: str = "full_name", out: str = "counts
         .agg(F.count(F.lit(1)).alias(out))
         .where(F.col(out) > 1)
     )
-    return join_small(df.withColumn("__k", key), counts, "__k").drop("__k")
+    return df.withColumn("__k", key).join(materialize(counts), "__k").drop("__k")
 
 
 def find_impossible_experience(
@@ -109,8 +107,7 @@ def find_keyword_conflicts(
 
 
 def _group_stats(df: DataFrame, value: str, key: str) -> DataFrame:
-    # One row per level group: broadcast back to the rows when its size is proven small, so the
-    # rows are never shuffled by a skewed level; a wide vocabulary still joins by shuffle.
+    # One row per level group; callers store it before they join it back.
     return df.where(F.col(value).isNotNull()).groupBy(key).agg(
         F.avg(F.col(value).cast("double")).alias("mean_sal"),
         F.stddev_samp(F.col(value).cast("double")).alias("__sd"),
@@ -138,7 +135,7 @@ def find_zscore_outliers(
     stats = _group_stats(keyed, value, "__k")
     z = _zscore(value)
     return (
-        join_small(keyed, stats, "__k")
+        keyed.join(materialize(stats), "__k")
         .where(F.coalesce(z > F.lit(threshold), F.lit(False)))
         .select(*cols, "mean_sal", round2(z).alias("z_score"))
     )
@@ -150,77 +147,31 @@ def find_outliers_iterative(
     by: str = "job_level",
     threshold: float = presets.ZSCORE_THRESHOLD,
     cols: Sequence[str] = ("employee_id", "full_name", "job_level", "salary"),
-    max_passes: int = 1000,
-    max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Flag outliers pass by pass, recomputing each group's statistics over unflagged rows.
 
-    Which pass flags a row follows from the sequence of per-group statistics alone, so only
-    that history is carried between passes: a table with one row per group and one mean and
-    deviation per pass. The rows are written once and scanned once per pass; each scan counts
-    the rows the newest pass flags and computes the next pass's statistics over the rows still
-    unflagged. The number of groups is fixed after the first pass, so it is checked once
-    against the row cap. Under the cap the history is a literal table broadcast to the rows
-    (the same bound as any broadcast); above it the history is written to the checkpoint
-    folder after every pass and joined by shuffle, and only the flagged total reaches the
-    driver. Stops after a pass that flags nothing. Output: ``cols`` plus ``pass``, the pass
-    that flagged the row.
+    Rows of a group with the same value are flagged together, so the passes run over one row per
+    (group, value) with its count. They stop when one flags nothing; the pass of each value is then
+    joined back to the rows. Output: ``cols`` plus ``pass``, the pass that flagged the row.
     """
-    spark = df.sparkSession
-    rows = materialize(
-        df.withColumn("__k", fold_key(by))
-        .where(F.col("__k").isNotNull() & F.col(value).isNotNull())
-        .select(*dict.fromkeys([*cols, value, "__k"]))
-    )
-    x = F.col(value).cast("double")
-    first_stats = rows.groupBy("__k").agg(F.avg(x).alias("__m1"), F.stddev_samp(x).alias("__s1"))
-    small_rows = rows_if_small(first_stats, max_rows)
-    small = small_rows is not None
-    if small:
-        history = spark.createDataFrame(small_rows, first_stats.schema)
-        by_group = {r["__k"]: tuple(r) for r in small_rows}
-    else:
-        history = materialize(first_stats)
-
-    def flagged_pass(history: DataFrame, passes: int) -> DataFrame:
-        # A CASE chain picking the first pass whose z-score exceeds the threshold.
-        first = None
-        for n in range(1, passes + 1):
-            hit = F.coalesce(F.try_divide(F.abs(x - F.col(f"__m{n}")), F.col(f"__s{n}")) > F.lit(threshold), F.lit(False))
-            first = F.when(hit, F.lit(n)) if first is None else first.when(hit, F.lit(n))
-        stats = F.broadcast(history) if small else history
-        joined = rows.join(stats, "__k", "left").withColumn("pass", first)
-        return joined.drop(*[c for c in history.columns if c != "__k"])
-
-    passes = 1
-    for n in range(1, max_passes + 1):
-        unflagged = F.col("pass").isNull()
-        summary = (
-            flagged_pass(history, n)
-            .groupBy("__k")
-            .agg(
-                F.count_if(F.col("pass") == n).alias("__flagged"),
-                F.avg(F.when(unflagged, x)).alias(f"__m{n + 1}"),
-                F.stddev_samp(F.when(unflagged, x)).alias(f"__s{n + 1}"),
-            )
-        )
-        if small:
-            # One row per group, as many as the first pass proved small.
-            got = summary.collect()
-            if not sum(r["__flagged"] for r in got):
-                break
-            for r in got:
-                by_group[r["__k"]] = by_group[r["__k"]] + (r[f"__m{n + 1}"], r[f"__s{n + 1}"])
-            added = [T.StructField(f"__m{n + 1}", T.DoubleType()), T.StructField(f"__s{n + 1}", T.DoubleType())]
-            schema = T.StructType(history.schema.fields + added)
-            history = spark.createDataFrame(list(by_group.values()), schema)
-        else:
-            extended = materialize(history.join(summary, "__k", "left"))
-            if not extended.agg(F.sum("__flagged")).first()[0]:
-                break
-            history = extended.drop("__flagged")
-        passes = n + 1
-    return flagged_pass(history, passes).where(F.col("pass").isNotNull()).select(*cols, F.col("pass").cast("int").alias("pass"))
+    rows = df.withColumn("__k", fold_key(by)).where(F.col("__k").isNotNull() & F.col(value).isNotNull())
+    x, n = F.col("__x").cast("double"), F.col("__n")
+    values = rows.groupBy("__k", F.col(value).alias("__x")).agg(F.count(F.lit(1)).alias("__n"))
+    values = materialize(values.withColumn("pass", F.lit(None).cast("int")))
+    number = 0
+    while True:
+        number += 1
+        left = values.where(F.col("pass").isNull())
+        means = left.groupBy("__k").agg((F.sum(x * n) / F.sum(n)).alias("__mean"))
+        spread = F.sqrt(F.try_divide(F.sum(n * (x - F.col("__mean")) ** 2), F.sum(n) - F.lit(1)))
+        stats = left.join(means, "__k").groupBy("__k", "__mean").agg(spread.alias("__sd"))
+        hit = F.col("pass").isNull() & (F.try_divide(F.abs(x - F.col("__mean")), F.col("__sd")) > F.lit(threshold))
+        flagged = F.when(F.coalesce(hit, F.lit(False)), F.lit(number)).otherwise(F.col("pass"))
+        values = materialize(values.join(materialize(stats), "__k", "left").select("__k", "__x", "__n", flagged.alias("pass")))
+        if values.where(F.col("pass") == number).isEmpty():
+            break
+    found = materialize(values.where(F.col("pass").isNotNull()).select(F.col("__k").alias("__g"), "__x", "pass"))
+    return rows.join(found, (F.col("__k") == F.col("__g")) & (F.col(value) == F.col("__x"))).select(*cols, "pass")
 
 
 def find_smallint_overflow(
@@ -235,30 +186,21 @@ def find_smallint_overflow(
 def find_long_values(
     df: DataFrame,
     key: str = "employee_id",
-    text_cols: Sequence[str] = ("full_name",) + tuple(presets.TRIM_LOWER_COLUMNS),
+    text_cols: Sequence[str] = ("employee_id", "full_name") + tuple(presets.TRIM_LOWER_COLUMNS),
     name_col: str = "full_name",
 ) -> DataFrame:
     """One row per row and text column too long for a published table, with the limit broken.
 
-    Every text column is held to the general limit (the quarantine limit for names); a name
-    also over the clean table's longer limit is reported once more with that limit.
-    Characters are counted, not bytes.
+    Every text column is held to the general limit (the quarantine limit for names); a name that is
+    also over the clean table's longer limit is reported with that one. Characters are counted, not bytes.
     """
-    checks = []
-    for c in text_cols:
-        checks.append((c, presets.TEXT_LIMIT if c != name_col else presets.NAME_LIMIT_QUARANTINE))
-    checks.append((name_col, presets.NAME_LIMIT_CLEAN))
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.length(F.col(c)).cast("int").alias("value_length"),
-                F.lit(limit).cast("int").alias("limit_chars"),
-            )
-            for c, limit in checks
-        ]
-    )
-    exploded = df.select(F.col(key), F.inline(entries))
-    return exploded.where(F.col("value_length") > F.col("limit_chars")).select(
-        key, "column_name", "value_length", "limit_chars"
-    )
+
+    def entry(c: str) -> Column:
+        length, limit = F.length(F.col(c)).cast("int"), F.lit(presets.TEXT_LIMIT)
+        if c == name_col:
+            longer = F.lit(presets.NAME_LIMIT_CLEAN)
+            limit = F.when(length > longer, longer).otherwise(F.lit(presets.NAME_LIMIT_QUARANTINE))
+        return F.struct(F.lit(c).alias("column_name"), length.alias("value_length"), limit.cast("int").alias("limit_chars"))
+
+    exploded = df.select(F.col(key), F.inline(F.array(*map(entry, text_cols))))
+    return exploded.where(F.col("value_length") > F.col("limit_chars")).select(key, "column_name", "value_length", "limit_chars")

@@ -166,18 +166,18 @@ def forest_panel_ingest(spark: SparkSession, base_dir: str, root: str | None = N
 def forest_panel_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Merge forest and land rows into tables keyed by (code, year); a revised row replaces the earlier one.
 
-    Within the incoming tables, the row stored later is the revision: a sequence number taken
-    right after the scan follows storage order. Rows already published come before any new
-    row. Both merged tables are committed as one set; the result is the merged panel, one row
+    Within the incoming tables, the row stored later is the revision: files count by modification
+    time and path, rows by their place in the file. Rows already published come before any new row. Both merged tables are committed as one set; the result is the merged panel, one row
     per (code, year) present in either table.
     """
     forest, land, _ = _inputs(spark, base_dir)
     merged = {}
     for name, df in (("forest_area", forest), ("land_area", land)):
-        incoming = df.withColumn("__seq", F.monotonically_increasing_id() + F.lit(1))
+        stored = F.struct(*(F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "row_index")))
+        incoming = df.select("*", stored.alias("__seq"))
         previous = read_published(spark, PANEL_SET, name, root)
         if previous is not None:
-            incoming = previous.select(*df.columns).withColumn("__seq", F.lit(0).cast("long")).unionByName(incoming)
+            incoming = previous.select(*df.columns).withColumn("__seq", F.lit(None).cast(incoming.schema["__seq"].dataType)).unionByName(incoming)
         keyed = incoming.withColumn("__key", F.struct("country_code", "year"))
         merged[name] = latest_per_key(keyed, "__key", "__seq").drop("__key", "__seq")
     run = publish_set(spark, PANEL_SET, merged, root)

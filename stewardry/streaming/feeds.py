@@ -13,6 +13,7 @@ committed batch.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -38,17 +39,20 @@ def stream_dir(spark: SparkSession, job: str, source: str, root: str | None = No
     The source path is part of the name, so a job never resumes another source's state.
     """
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{output_root(spark, root)}/streams/{job}-{digest}"
+    return f"{output_root(spark, root)}/streams/{re.sub(r'[^0-9A-Za-z_-]', '', job)}-{digest}"
 
 
 def read_stream(
     spark: SparkSession, folder: str, pattern: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The files of ``folder`` matching ``pattern`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A table of ``folder``, one file or a folder of part files, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if not set(pattern) & set("*?[{"):
+        # Spark streams a plain path only if it is a folder; a pattern may name either.
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def _log_writer(base: str, logs: dict[str, Callable[[DataFrame], DataFrame]]):

@@ -45,9 +45,6 @@ def test_iterative_outliers_match_a_plain_loop(spark, base, raw):
     want = sorted(zip(df.loc[flagged > 0, "employee_id"].fillna(""), df.loc[flagged > 0, "salary"], flagged[flagged > 0]))
     got = sorted((r["employee_id"] or "", r["salary"], r["pass"]) for r in hr_jobs.hr_salary_outliers_iterative(spark, base).collect())
     assert got == want and got
-    # Past the row cap the per-pass statistics stay a checkpointed table joined by shuffle.
-    shuffled = validate.find_outliers_iterative(tables.hr_raw(spark, base), max_rows=0)
-    assert sorted((r["employee_id"] or "", r["salary"], r["pass"]) for r in shuffled.collect()) == want
 
 
 def test_fixpoint_matches_repeated_single_strips(spark, base, raw):
