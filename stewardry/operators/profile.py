@@ -128,7 +128,7 @@ def profile_value_counts(df: DataFrame, cols: Sequence[str] = presets.VALUE_COUN
 
     Values equal after lower-casing and removing trailing spaces form one group labelled by
     its smallest spelling; NULL is its own group. One scan: the columns are unpivoted into
-    rows and aggregated together, with map-side partial aggregation before the shuffle.
+    rows, whose exact values a hash aggregate counts; only these counts are then grouped by spelling.
     """
     long = df.select(
         F.explode(
@@ -136,8 +136,10 @@ def profile_value_counts(df: DataFrame, cols: Sequence[str] = presets.VALUE_COUN
         ).alias("kv")
     ).select("kv.column_name", "kv.value")
     return (
-        long.groupBy("column_name", fold_key("value").alias("value_key"))
-        .agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("n"))
+        long.groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("column_name", fold_key("value").alias("value_key"))
+        .agg(F.min("value").alias("value"), F.sum("rows").alias("n"))
         .select("column_name", "value", "n")
     )
 

@@ -23,12 +23,14 @@ def find_duplicate_keys(df: DataFrame, key: str = "employee_id", out: str = "occ
     """Key groups seen on more than one row, with their row counts.
 
     Keys are grouped case-insensitively ignoring trailing spaces and labelled by their smallest
-    spelling; NULL keys form one group. Partial counts are combined before the shuffle, so a
+    spelling; NULL keys form one group. Exact keys are counted first, in a hash aggregate, so a
     hot key (the placeholder id) costs one row per partition, not one row per occurrence.
     """
     return (
-        df.groupBy(fold_key(key).alias("__k"))
-        .agg(F.min(key).alias(key), F.count(F.lit(1)).alias(out))
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .groupBy(fold_key(key).alias("__k"))
+        .agg(F.min(key).alias(key), F.sum("__rows").alias(out))
         .where(F.col(out) > 1)
         .select(key, out)
     )

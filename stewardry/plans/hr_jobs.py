@@ -9,6 +9,7 @@ committed set (see :mod:`stewardry.sources.publish`) and return what they publis
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 from functools import cached_property
@@ -298,24 +299,40 @@ def hr_clean_upsert(
 ) -> DataFrame:
     """Merge the feed into the clean table keyed by id: the newest valid record wins.
 
-    The previous published state (if any) and the feed's valid staged rows are reduced to one
-    row per id by the greatest extraction time, so applying a record again, or applying an
-    older record late, changes nothing; a stopped run is simply rerun. Rejected rows are merged
-    into the quarantine table the same idempotent way. Both are committed as one set.
+    Records count by extraction time, so applying one again, or an older one late, changes nothing.
+    Experience depends on ``as_of``, and with it whether a record is valid. The state therefore keeps
+    the newest record per id and hire date that no other rule rejects, and each run picks the valid
+    ones among them anew.
+
+    Rejected rows are appended to the quarantine with the place they are stored at, which tells a row
+    that was applied before from a repeated one. Each source folder has a state of its own; its three
+    tables are committed as one set.
     """
     as_of = resolve_as_of(spark, as_of)
-    staged = clean.stage_employees(_raw(spark, base_dir), as_of)
+    state = f"{UPSERT_SET}-{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
     columns = load.CLEAN_COLUMNS + ["extracted_at"]
-    valid = staged.where(~load.rejected()).select(*columns)
+    place = F.struct(*(F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "row_index")))
+    staged = clean.stage_employees(_raw(spark, base_dir).select("*", place.alias("stored_at")), as_of)
+
+    undated = F.col("hire_date").isNull() & (F.col("experience_years") < 0)
+    lasting = [rule for rule in presets.QUARANTINE_REASONS if rule[1] != "experience_negative"]
+    records = staged.where(F.col("employee_id").isNotNull() & ~load.rejected(lasting) & ~F.coalesce(undated, F.lit(False)))
+    records = records.select(*columns, F.struct("employee_id", "hire_date").alias("__key"))
+    earlier = read_published(spark, state, "records", root)
+    if earlier is not None:
+        earlier = earlier.withColumn("__key", F.struct("employee_id", "hire_date"))
+    records = materialize(upsert_latest(earlier, records, "__key", "extracted_at").drop("__key"))
+    current = clean.cast_checked(clean.completed_years(records, as_of), "experience_years")
+    merged = latest_per_key(current.where(~load.rejected()), "employee_id", "extracted_at")
+
     bad = staged.where(load.rejected()).select(
-        "employee_id", "full_name", load.error_reason().alias("error_reason"), "extracted_at"
+        "employee_id", "full_name", load.error_reason().alias("error_reason"), "extracted_at", "stored_at"
     )
-    current = read_published(spark, UPSERT_SET, "clean", root)
-    merged = upsert_latest(current, valid, "employee_id", "extracted_at")
-    prior_bad = read_published(spark, UPSERT_SET, "quarantine", root)
-    rejected = bad if prior_bad is None else prior_bad.unionByName(bad)
-    run = publish_set(spark, UPSERT_SET, {"clean": merged, "quarantine": rejected.distinct()}, root)
-    return read_published(spark, UPSERT_SET, "clean", root, run_id=run)
+    quarantined = read_published(spark, state, "quarantine", root)
+    if quarantined is not None:
+        bad = quarantined.unionByName(bad.join(quarantined.select("stored_at"), "stored_at", "left_anti"))
+    run = publish_set(spark, state, {"clean": merged, "records": records, "quarantine": bad}, root)
+    return read_published(spark, state, "clean", root, run_id=run)
 
 
 def hr_raw_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -468,35 +485,22 @@ def hr_clean_contract_check(spark: SparkSession, base_dir: str, as_of: str | Non
 def hr_load_reconciliation(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """Every raw row accounted for: quarantined, accepted, or excluded with a quarantined twin.
 
-    One pass over the staged rows flagged by rule and by whether their id is quarantined; the
-    repeated-id count is a scalar subquery over the same rows. Only the id and the rule flag are
-    needed, so only those two columns are checkpointed for the three consumers.
+    One count per id, combined before the shuffle, tells all of it: an id with a rejected row is
+    quarantined, and a NULL id never is.
     """
-    as_of = resolve_as_of(spark, as_of)
-    staged = materialize(
-        clean.stage_employees(_raw(spark, base_dir), as_of).select("employee_id", load.rejected().alias("__bad"))
-    )
-    bad_ids = staged.where(F.col("__bad") & F.col("employee_id").isNotNull()).select("employee_id").distinct()
-    flagged = staged.join(bad_ids.withColumn("__q", F.lit(True)), "employee_id", "left").withColumn(
-        "__q", F.coalesce("__q", F.lit(False))
-    )
-    repeated = (
-        flagged.where(~F.col("__q") & F.col("employee_id").isNotNull())
-        .groupBy("employee_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    return flagged.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("__bad")).alias("quarantined_rows"),
-        F.count_if(~F.col("__q")).alias("accepted_rows"),
-        F.count_if(~F.col("__bad") & F.col("__q")).alias("excluded_valid_rows"),
-        F.count_if(~F.col("__q") & F.col("employee_id").isNull()).alias("null_id_accepted"),
-    ).select(
-        *[F.col(c).cast("long") for c in ["raw_rows", "quarantined_rows", "accepted_rows", "excluded_valid_rows", "null_id_accepted"]],
-        repeated.scalar().cast("long").alias("repeated_accepted_ids"),
-    )
+    staged = clean.stage_employees(_raw(spark, base_dir), resolve_as_of(spark, as_of))
+    per_id = staged.groupBy("employee_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(load.rejected()).alias("bad"))
+    no_id, rows, bad = F.col("employee_id").isNull(), F.col("rows"), F.col("bad")
+    excluded = ~no_id & (bad > 0)
+    counts = {
+        "raw_rows": rows,
+        "quarantined_rows": bad,
+        "accepted_rows": F.when(~excluded, rows),
+        "excluded_valid_rows": F.when(excluded, rows - bad),
+        "null_id_accepted": F.when(no_id, rows),
+        "repeated_accepted_ids": F.when(~excluded & ~no_id & (rows > 1), 1),
+    }
+    return per_id.agg(*(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name) for name, value in counts.items()))
 
 
 def department_dimension(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
@@ -561,9 +565,15 @@ def hr_star_schema_rerun(spark: SparkSession, base_dir: str, as_of: str | None =
     return run_manifest(spark, STAR_SET, run, root).select("table_name", "row_count")
 
 
+def _placed_employees(spark: SparkSession, base_dir: str, as_of: str | None) -> DataFrame:
+    """Accepted rows that the star schema can hold: those with a department, a country and a city."""
+    accepted = plan_employee_load(spark, base_dir, as_of, dims=False).accepted
+    return accepted.dropna(subset=["department", "country", "city"])
+
+
 def salary_by_department_level(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """Pay summary per department and level over the star rows; exact medians per group."""
-    rows = plan_employee_load(spark, base_dir, as_of).star_rows()
+    rows = _placed_employees(spark, base_dir, as_of)
     return rows.groupBy("department", "job_level").agg(
         F.count(F.lit(1)).alias("employees"),
         F.min("salary").alias("min_salary"),
@@ -594,10 +604,8 @@ def hr_attrition_by_department(spark: SparkSession, base_dir: str, as_of: str |
 
 
 def headcount_by_location_mode(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    rows = plan_employee_load(spark, base_dir, as_of).star_rows()
+    rows = _placed_employees(spark, base_dir, as_of)
     return rows.groupBy("country", "city", "work_mode").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.count_if(F.col("status") == F.lit("active")).cast("long").alias("active"),
     )
-
-

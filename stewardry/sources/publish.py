@@ -112,12 +112,19 @@ def publish_set(
     return run_id
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because the folder doesn't exist or holds no data file yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def latest_run(spark: SparkSession, set_name: str, root: str | None = None) -> str | None:
     """Id of the newest committed run of a set, or None if nothing was published."""
     try:
         commits = spark.read.parquet(f"{_set_dir(spark, set_name, root)}/commits")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
     row = commits.agg(F.max("run_id").alias("run_id")).first()
     return None if row is None else row["run_id"]
 

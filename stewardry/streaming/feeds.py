@@ -28,7 +28,7 @@ from stewardry.functions.text import fold_key
 from stewardry.operators import clean, load
 from stewardry.operators.ordering import dense_ids
 from stewardry.sources import tables
-from stewardry.sources.publish import output_root
+from stewardry.sources.publish import is_missing, output_root
 
 BATCH = "__batch_id"
 
@@ -79,7 +79,9 @@ def read_log(spark: SparkSession, base: str, name: str, schema: T.StructType) ->
     """Every update written to a log, with its batch id; empty if nothing was written."""
     try:
         return spark.read.parquet(f"{base}/{name}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(BATCH, T.IntegerType())]))
 
 

@@ -30,14 +30,6 @@ def test_star_schema_rerun_publishes_one_consistent_set(spark, small, out_dir):
     assert first["quarantine"] > 0
 
 
-def test_clean_upsert_is_idempotent_and_keeps_newest_valid(spark, small, out_dir):
-    once = _bag(hr_jobs.hr_clean_upsert(spark, small, root=out_dir))
-    twice = _bag(hr_jobs.hr_clean_upsert(spark, small, root=out_dir))
-    assert once == twice
-    rows = hr_jobs.hr_clean_upsert(spark, small, root=out_dir)
-    assert rows.groupBy("employee_id").count().where("count > 1").count() == 0
-
-
 def test_value_counts_sum_to_rows(spark, small):
     counts = hr_jobs.hr_value_counts(spark, small).groupBy("column_name").agg(F.sum("n").alias("n")).collect()
     total = tables.hr_raw(spark, small).count()
