@@ -178,7 +178,7 @@ def group_near_duplicates(
 
     # Documents of each piece that several different sets have.
     keys = texts.where("id is not null").select("id", F.explode(_lists(width, percent)).alias("key"))
-    sharing = sharing_a_key(keys).select("key", "id").join(sets.select("id").distinct(), "id", "left_semi").distinct()
+    sharing = materialize(sharing_a_key(keys).select("key", "id").join(sets.select("id").distinct(), "id", "left_semi").distinct())
     members = materialize(sharing_a_key(sharing))
     reach = members.groupBy("id").agg(F.sum("sharers").alias("reach"))
     hubs = materialize(members.join(reach, "id").groupBy("key").agg(F.max(F.struct("reach", "id"))["id"].alias("hub")))
