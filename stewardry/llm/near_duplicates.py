@@ -142,8 +142,8 @@ def _summaries(width: int) -> Column:
 _SUMMARY = pa.struct([("n", pa.int64()), ("sum", pa.int64()), ("parity", pa.int64()), ("sketch", pa.list_(pa.int64()))])
 
 
-def _lists(width: int, percent: int | None) -> Column:
-    """The piece keys of each text's n-grams, or without ``percent`` the n-grams themselves."""
+def _piece_keys(width: int, percent: int) -> Column:
+    """The piece keys of each text's n-grams."""
 
     @F.arrow_udf("array<bigint>")
     def list_out(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -151,13 +151,34 @@ def _lists(width: int, percent: int | None) -> Column:
             out = []
             for texts in spans.text_slices(column_):
                 documents = len(texts.offsets) - 1
-                document, grams = shingles(texts, width)
-                out.append(_longs(*(piece_keys(document, grams, documents, percent) if percent else (document, grams)), documents))
+                out.append(_longs(*piece_keys(*shingles(texts, width), documents, percent), documents))
             yield pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
 
     return list_out(F.col("text"))
 
 
+def _similar(width: int, percent: int) -> Column:
+    """Whether the n-grams of ``text_a`` and ``text_b`` have the given share of their union in common."""
+
+    @F.arrow_udf("boolean")
+    def compare(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for column_a, column_b in columns:
+            out = [np.zeros(0, bool)]
+            for texts in spans.text_slices(column_a):
+                pairs = len(texts.offsets) - 1
+                (others,) = spans.text_slices(column_b.slice(texts.first_row, pairs), most=1 << 60)
+                sides = shingles(texts, width), shingles(others, width)
+                pair, grams = (np.concatenate(both) for both in zip(*sides))
+                order = np.lexsort((grams, pair))
+                pair, grams = pair[order], grams[order]
+                twice = (pair[1:] == pair[:-1]) & (grams[1:] == grams[:-1])
+                common = np.bincount(pair[1:][twice], minlength=pairs)
+                out.append(100 * common >= percent * (np.bincount(pair, minlength=pairs) - common))
+            yield pa.array(np.concatenate(out))
+
+    return compare(F.col("text_a"), F.col("text_b"))
+
+
 def group_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -177,7 +198,7 @@ def group_near_duplicates(
     sets = materialize(linked.groupBy("n", "sum", "parity").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")))
 
     # Documents of each piece that several different sets have.
-    keys = texts.where("id is not null").select("id", F.explode(_lists(width, percent)).alias("key"))
+    keys = texts.where("id is not null").select("id", F.explode(_piece_keys(width, percent)).alias("key"))
     sharing = materialize(sharing_a_key(keys).select("key", "id").join(sets.select("id").distinct(), "id", "left_semi").distinct())
     members = materialize(sharing_a_key(sharing))
     reach = members.groupBy("id").agg(F.sum("sharers").alias("reach"))
@@ -192,13 +213,13 @@ def group_near_duplicates(
     to_hub = members.join(hubs, "key").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).where("a < b")
     first = materialize(likely(to_hub.distinct()))
     apart = members.where("sharers > 2").select("key", "id")
-    involved = first.select(F.col("a").alias("id")).union(first.select("b")).union(apart.select("id")).distinct()
-    grams = materialize(texts.join(materialize(involved), "id").select("id", _lists(width, None).alias("grams")))
 
     def linking(pairs: DataFrame) -> DataFrame:
-        a, b = (grams.select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-        both, either = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b")
-        return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * (either - both)).select("a", "b")
+        """The pairs (a, b) that are similar. Their texts travel, as they take less room than hashes of their n-grams."""
+        ends = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+        own = texts.join(ends, "id", "left_semi")
+        a, b = (own.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+        return pairs.join(a, "a").join(b, "b").where(_similar(width, percent)).select("a", "b")
 
     links = materialize(linking(first))
     groups = materialize(components(links))
@@ -207,9 +228,9 @@ def group_near_duplicates(
     group_of = groups.withColumnRenamed("id", "at")
     grouped = apart.join(group_of, F.col("id") == F.col("at"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     of_hub = hubs.join(group_of, F.col("hub") == F.col("at"), "left").select("key", F.coalesce("component", "hub").alias("hubs"))
-    described = materialize(grouped.join(of_hub, "key").join(sets.select("id", "n", "sketch"), "id"))
-    open_keys = described.where("component != hubs").select("key").distinct()
-    described = described.join(materialize(open_keys), "key")
+    grouped = materialize(grouped.join(of_hub, "key"))
+    open_keys = materialize(grouped.where("component != hubs").select("key").distinct())
+    described = grouped.join(open_keys, "key").join(sets.select("id", "n", "sketch"), "id")
     strays = described.where("component != hubs").select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "sketch")))
     others = described.select("key", "id", "component", "n", "sketch", "hubs")
     still = strays.join(others, "key").where(
@@ -217,7 +238,7 @@ def group_near_duplicates(
         & ((F.col("component") == F.col("hubs")) | (F.col("id") > F.col("id_a")))
         & _may_link("n_a", "n", "sketch_a", "sketch", percent)
     )
-    late = linking(still.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct())
+    late = linking(materialize(still.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()))
     groups = components(links.union(late))
 
     lead = linked.select("id", "n", "sum", "parity").join(sets.select("n", "sum", "parity", F.col("id").alias("lead")), ["n", "sum", "parity"])
