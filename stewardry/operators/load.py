@@ -92,7 +92,7 @@ def number_quarantine(bad: DataFrame) -> DataFrame:
     Numbering is distributed (see :mod:`stewardry.operators.ordering`); quarantine grows with
     the feed, so it is never brought into one partition or broadcast. Rows with equal keys are
     exact copies (the run time is one value), and a re-sent batch can make such a group a large
-    share of the feed, so copies are spread over buckets; ``bad`` must come straight from a
+    share of the feed, so copies are spread over ranges; ``bad`` must come straight from a
     file scan with no shuffle in between, which every caller does.
     """
     return dense_ids(bad, ["employee_id", "full_name", "error_reason"], "quarantine_id", split_copies=True)

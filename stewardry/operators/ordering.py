@@ -1,20 +1,18 @@
 """Global ranks and dense ids without a single-partition window.
 
-A window with no partition runs in one task. Here the order is cut into buckets by split
-points sampled from the data and fixed as literals, so the bucket of a row is a pure function
-of its sort key and equal keys always share a bucket. Each bucket is ranked by an ordinary
-partitioned window, and a small prefix sum over the per-bucket counts (one row per bucket,
-bounded by ``max_buckets``) turns bucket-local positions into global ones. The result does not
-depend on where the splits fall, and recomputing a lost partition gives the same ids.
-
-Ranks are taken over the distinct keys with their row counts, so a key shared by a large
-share of the rows never lands in one task; row numbers can likewise spread a large group of
-equal keys over several buckets (``split_copies``).
+A window with no partition runs in one task. Here the rows are divided by range of their sort key,
+sorted within each range and stored together with their place in it. A running total over the sizes
+of the ranges, one row each, turns these places into global positions. There are as many ranges as
+the session has shuffle partitions, so the work of each task doesn't grow with the data as long as
+that setting follows it.
+
+Ranks are taken over the distinct keys with their row counts, so a key shared by a large share of
+the rows never lands in one task; row numbers can likewise spread a large group of equal keys over
+several ranges (``split_copies``).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,7 +21,9 @@ from pyspark.sql import functions as F
 
 from stewardry.sources.publish import materialize
 
-COPY_ID = "__copy_id"
+RANGE, PLACE = "__range", "__place"
+_COPY_ID = "__copy_id"
+_PLACE_BITS = 33  # how many low bits of a monotonically increasing id count the rows of a partition
 
 
 @dataclass(frozen=True)
@@ -51,121 +51,28 @@ def keys_of(order: Sequence[str | Key]) -> list[Key]:
     return [k if isinstance(k, Key) else Key(k) for k in order]
 
 
-def _before(key: Key, value) -> Column:
-    """True when the row's key sorts strictly before the literal ``value``."""
-    c = F.col(key.name)
-    if value is None:
-        return c.isNotNull() if not key.nulls_before else F.lit(False)
-    strictly = c > F.lit(value) if key.descending else c < F.lit(value)
-    if key.nulls_before:
-        return c.isNull() | F.coalesce(strictly, F.lit(False))
-    return F.coalesce(strictly, F.lit(False))
+def store_in_order(df: DataFrame, keys: Sequence[Key], ranges: int | None = None) -> DataFrame:
+    """The stored rows with ``__range``, which ascends with the key, and ``__place``, from 0 within it.
 
-
-def _equal(key: Key, value) -> Column:
-    c = F.col(key.name)
-    if value is None:
-        return c.isNull()
-    return F.coalesce(c == F.lit(value), F.lit(False))
-
-
-def _sorts_before(keys: Sequence[Key], split: Sequence) -> Column:
-    """Lexicographic 'row key < split' under the keys' directions and NULL placement."""
-    cond = F.lit(False)
-    prefix_equal = F.lit(True)
-    for key, value in zip(keys, split):
-        cond = cond | (prefix_equal & _before(key, value))
-        prefix_equal = prefix_equal & _equal(key, value)
-    return cond
-
-
-def _bucket_expr(keys: Sequence[Key], splits: Sequence[Sequence]) -> Column:
-    """Number of splits that sort at or before the row key, by binary search over the splits."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_sorts_before(keys, splits[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(splits))
-
-
-def sample_splits(
-    df: DataFrame,
-    keys: Sequence[Key],
-    rows_per_bucket: int,
-    max_buckets: int,
-    sample_per_bucket: int = 40,
-    seed: int = 7,
-) -> list[tuple]:
-    """Split points that cut ``df`` into buckets of about ``rows_per_bucket`` rows.
-
-    Two passes over the key columns only: an exact count, then a Bernoulli sample bounded
-    to about ``sample_per_bucket * max_buckets`` rows, sorted by Spark and brought to the
-    driver. Splits are distinct, so equal keys can never straddle two buckets.
+    Rows with equal keys share a range. They are stored before anything reads their places, as
+    another run of the same division could cut the ranges elsewhere.
     """
-    names = [k.name for k in keys]
-    n = df.select(*names).count()
-    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets <= 1:
-        return []
-    fraction = min(1.0, buckets * sample_per_bucket / n)
-    sample = (
-        df.select(*names)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .orderBy(*[k.sort_expr() for k in keys])
-        .collect()
+    order = [k.sort_expr() for k in keys]
+    divided = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    stored = materialize(divided.sortWithinPartitions(*order).withColumn(PLACE, F.monotonically_increasing_id()))
+    return stored.withColumns(
+        {RANGE: F.shiftright(PLACE, _PLACE_BITS), PLACE: F.col(PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))}
     )
-    if not sample:
-        return []
-    splits: list[tuple] = []
-    for i in range(1, buckets):
-        row = tuple(sample[min(len(sample) - 1, (i * len(sample)) // buckets)])
-        if not splits or splits[-1] != row:
-            splits.append(row)
-    return splits
-
-
-def _positions(
-    df: DataFrame, keys: Sequence[Key], out: str, splits: Sequence[Sequence], weight: str | None = None
-) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in key order.
 
-    Without ``weight`` it is the row number. With ``weight``, each row stands for that many
-    rows, so ``out`` is one more than the total weight of the rows before it.
-    """
-    bucket = "__order_bucket"
-    tagged = df.withColumn(bucket, _bucket_expr(keys, splits) if splits else F.lit(0))
-    w = Window.partitionBy(bucket).orderBy(*[k.sort_expr() for k in keys])
-    if weight is None:
-        local = tagged.withColumn(out, F.row_number().over(w))
-    else:
-        running = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        local = tagged.withColumn(out, running - F.col(weight) + F.lit(1))
-    if not splits:
-        return local.withColumn(out, F.col(out).cast("long")).drop(bucket)
-    # One row per bucket: a bounded, tiny table, so broadcasting it is safe at any scale.
-    size = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    offsets = (
-        tagged.groupBy(bucket)
-        .agg(size.alias("__bucket_rows"))
-        .withColumn(
-            "__bucket_offset",
-            F.coalesce(
-                F.sum("__bucket_rows").over(
-                    Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select(bucket, "__bucket_offset")
-    )
-    return (
-        local.join(F.broadcast(offsets), bucket)
-        .withColumn(out, (F.col(out) + F.col("__bucket_offset")).cast("long"))
-        .drop(bucket, "__bucket_offset")
-    )
+
+def _add_offsets(rows: DataFrame, out: str, size: Column) -> DataFrame:
+    """Add the total ``size`` of all earlier ranges to ``out``."""
+    earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(RANGE).agg(size.alias("__size"))
+    offsets = offsets.select(RANGE, F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__offset"))
+    # One row per shuffle partition, so the broadcast is small at any scale.
+    placed = rows.join(F.broadcast(offsets), RANGE)
+    return placed.withColumn(out, (F.col(out) + F.col("__offset")).cast("long")).drop(RANGE, PLACE, "__offset")
 
 
 def add_order_index(
@@ -173,9 +80,7 @@ def add_order_index(
     order: Sequence[str | Key],
     out: str,
     method: str = "row_number",
-    rows_per_bucket: int = 2_000_000,
-    max_buckets: int = 256,
-    splits: Sequence[Sequence] | None = None,
+    ranges: int | None = None,
     split_copies: bool = False,
 ) -> DataFrame:
     """Add ``out``: a global ``row_number`` (1..n) or ``rank`` (ties share, gaps follow).
@@ -188,13 +93,15 @@ def add_order_index(
     map-side, so a key held by a third of the rows is one row there): a key's rank is one more
     than the rows before it. The ranks join back to the rows on the keys, NULL matching NULL;
     the join is a broadcast when the distinct keys are few, and otherwise a shuffle join whose
-    hot keys adaptive execution splits. ``splits``, when given, cut the distinct keys.
+    hot keys adaptive execution splits.
 
     With ``split_copies`` (``row_number`` only), a row id taken from the input partitions is the
-    last sort key, so a large group of rows with equal keys is cut into several buckets instead
+    last sort key, so a large group of rows with equal keys is cut into several ranges instead
     of being sorted by one task. The id is a pure function of the input's partitioning, so the
     input must be a narrow derivation of a file scan (no shuffle before this call); a lost task
     then recomputes the same ids.
+
+    ``ranges`` is the number of tasks to divide the keys over, by default that of shuffle partitions.
     """
     keys = keys_of(order)
     if method == "rank":
@@ -202,37 +109,27 @@ def add_order_index(
             raise ValueError("split_copies applies to row_number only: ties of a rank must share it")
         names = [k.name for k in keys]
         df = materialize(df)  # ranks join back on their keys, so a key must not be computed twice
-        counted = df.groupBy(*names).agg(F.count(F.lit(1)).alias("__key_rows"))
-        if splits is None:
-            splits = sample_splits(counted, keys, rows_per_bucket, max_buckets)
-        ranks = _positions(counted, keys, out, splits, weight="__key_rows")
-        ranks = ranks.select(*[F.col(c).alias(f"__key{i}") for i, c in enumerate(names)], out)
-        ranks = materialize(ranks)
+        counted = store_in_order(df.groupBy(*names).agg(F.count(F.lit(1)).alias("__key_rows")), keys, ranges)
+        before = Window.partitionBy(RANGE).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
+        counted = counted.withColumn(out, F.coalesce(F.sum("__key_rows").over(before), F.lit(0)) + 1)
+        ranks = _add_offsets(counted, out, F.sum("__key_rows"))
+        ranks = materialize(ranks.select(*[F.col(c).alias(f"__key{i}") for i, c in enumerate(names)], out))
         cond = [F.col(c).eqNullSafe(F.col(f"__key{i}")) for i, c in enumerate(names)]
         return df.join(ranks, cond, "inner").drop(*[f"__key{i}" for i in range(len(names))])
     if method != "row_number":
         raise ValueError(f"unknown method {method!r}")
     if split_copies:
-        df = df.withColumn(COPY_ID, F.monotonically_increasing_id())
-        keys = [*keys, Key(COPY_ID)]
-    if splits is None:
-        splits = sample_splits(df, keys, rows_per_bucket, max_buckets)
-    return _positions(df, keys, out, splits).drop(COPY_ID)
+        df = df.withColumn(_COPY_ID, F.monotonically_increasing_id())
+        keys = [*keys, Key(_COPY_ID)]
+    placed = store_in_order(df, keys, ranges).withColumn(out, F.col(PLACE) + 1)
+    return _add_offsets(placed, out, F.count(F.lit(1))).drop(_COPY_ID)
 
 
 def dense_ids(
-    df: DataFrame,
-    order: Sequence[str | Key],
-    out: str,
-    rows_per_bucket: int = 2_000_000,
-    max_buckets: int = 256,
-    split_copies: bool = False,
+    df: DataFrame, order: Sequence[str | Key], out: str, ranges: int | None = None, split_copies: bool = False
 ) -> DataFrame:
     """Ids 1..n in the given order, for surrogate keys; ``out`` comes first.
 
-    ``split_copies`` spreads rows with equal keys over buckets (see :func:`add_order_index`).
+    ``split_copies`` spreads rows with equal keys over ranges (see :func:`add_order_index`).
     """
-    indexed = add_order_index(
-        df, order, out, "row_number", rows_per_bucket, max_buckets, split_copies=split_copies
-    )
-    return indexed.select(out, *[c for c in df.columns])
+    return add_order_index(df, order, out, ranges=ranges, split_copies=split_copies).select(out, *df.columns)

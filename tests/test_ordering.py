@@ -1,4 +1,4 @@
-"""The bucketed global rank and row number equal a plain window, whatever the splits."""
+"""The global rank and row number over key ranges equal a plain window, whatever the ranges."""
 
 import random
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stewardry.operators.ordering import COPY_ID, Key, add_order_index, dense_ids, sample_splits
+from stewardry.operators.ordering import RANGE, Key, add_order_index, dense_ids, store_in_order
 
 
 def _data(spark, n=3000, seed=3):
@@ -31,15 +31,15 @@ ORDERS = [
 def test_rank_equals_plain_window(spark, order):
     df = _data(spark)
     plain = df.withColumn("r", F.rank().over(Window.orderBy(*[k.sort_expr() for k in order])))
-    bucketed = add_order_index(df, order, "r", "rank", rows_per_bucket=200, max_buckets=32)
+    ranged = add_order_index(df, order, "r", "rank", ranges=15)
     want = {r["id"]: r["r"] for r in plain.collect()}
-    got = {r["id"]: r["r"] for r in bucketed.collect()}
+    got = {r["id"]: r["r"] for r in ranged.collect()}
     assert got == want
 
 
 def test_dense_ids_are_one_to_n_in_order(spark):
     df = _data(spark).select("a", "b").distinct()
-    ids = dense_ids(df, ["a", "b"], "k", rows_per_bucket=50, max_buckets=64)
+    ids = dense_ids(df, ["a", "b"], "k", ranges=12)
     rows = ids.orderBy("k").collect()
     assert [r["k"] for r in rows] == list(range(1, len(rows) + 1))
     plain = [tuple(r) for r in df.orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()).collect()]
@@ -48,37 +48,44 @@ def test_dense_ids_are_one_to_n_in_order(spark):
 
 def test_result_does_not_depend_on_partitioning(spark):
     df = _data(spark)
-    one = add_order_index(df.repartition(1), [Key("b")], "r", "rank", rows_per_bucket=300)
-    many = add_order_index(df.repartition(13, "a"), [Key("b")], "r", "rank", rows_per_bucket=300)
+    one = add_order_index(df.repartition(1), [Key("b")], "r", "rank")
+    many = add_order_index(df.repartition(13, "a"), [Key("b")], "r", "rank")
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
 
 
-def test_explicit_splits_give_same_rank(spark):
+def test_number_of_ranges_does_not_change_the_rank(spark):
     df = _data(spark)
-    base = {r["id"]: r["r"] for r in add_order_index(df, [Key("b")], "r", "rank", splits=[]).collect()}
-    split = {r["id"]: r["r"] for r in add_order_index(df, [Key("b")], "r", "rank", splits=[(None,), (-1.0,), (0.0,), (3.3,)]).collect()}
-    assert base == split
+    one, many, too_many = (
+        {r["id"]: r["r"] for r in add_order_index(df, [Key("b")], "r", "rank", ranges=n).collect()} for n in (1, 7, 300)
+    )
+    assert one == many == too_many
 
 
 def test_no_single_partition_window_in_plan(spark):
     df = _data(spark)
-    plan = add_order_index(df, [Key("b")], "r", "rank", rows_per_bucket=200)._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    for method in ("rank", "row_number"):
+        plan = add_order_index(df, [Key("b")], "r", method)._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
 
 
-def test_copies_are_spread_over_buckets_and_numbered_once(spark):
+def test_copies_are_spread_over_ranges_and_numbered_once(spark):
     hot = [("hot", 1.0)] * 2000
     rest = [(f"k{i:03d}", float(i % 7)) for i in range(500)]
     df = spark.createDataFrame(hot + rest, "a string, b double").repartition(5)
     keys = [Key("a"), Key("b")]
-    ids = dense_ids(df, keys, "k", rows_per_bucket=100, max_buckets=64, split_copies=True)
+    ids = dense_ids(df, keys, "k", ranges=25, split_copies=True)
     rows = ids.orderBy("k").collect()
     assert [r["k"] for r in rows] == list(range(1, len(rows) + 1))
-    assert sorted((r["a"], r["b"]) for r in rows) == sorted(hot + rest)
     assert [(r["a"], r["b"]) for r in rows] == sorted(hot + rest)
-    tagged = df.withColumn(COPY_ID, F.monotonically_increasing_id())
-    splits = sample_splits(tagged, [*keys, Key(COPY_ID)], rows_per_bucket=100, max_buckets=64)
-    assert sum(1 for s in splits if s[0] == "hot") >= 2
+    tagged = df.withColumn("copy", F.monotonically_increasing_id())
+    stored = store_in_order(tagged, [*keys, Key("copy")], ranges=25)
+    assert stored.where("a = 'hot'").select(RANGE).distinct().count() >= 10
+
+
+def test_order_index_of_no_rows(spark):
+    none = _data(spark).where("id < 0")
+    assert add_order_index(none, [Key("b")], "r", "rank").collect() == []
+    assert dense_ids(none, ["b"], "k").collect() == []
 
 
 def test_split_copies_refuses_rank(spark):
@@ -92,5 +99,5 @@ def test_rank_with_a_hot_key_equals_plain_window(spark):
     df = spark.createDataFrame(rows, "id int, b double")
     for order in ([Key("b")], [Key("b", descending=True, nulls_first=False)]):
         plain = df.withColumn("r", F.rank().over(Window.orderBy(*[k.sort_expr() for k in order])))
-        bucketed = add_order_index(df, order, "r", "rank", rows_per_bucket=20, max_buckets=64)
-        assert {r["id"]: r["r"] for r in bucketed.collect()} == {r["id"]: r["r"] for r in plain.collect()}
+        ranged = add_order_index(df, order, "r", "rank", ranges=40)
+        assert {r["id"]: r["r"] for r in ranged.collect()} == {r["id"]: r["r"] for r in plain.collect()}
