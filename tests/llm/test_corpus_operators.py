@@ -116,6 +116,17 @@ def test_neighbours_match_brute_force(spark):
     assert len(found) == 60 and hits >= 54
 
 
+def test_neighbours_of_long_vectors_are_hardly_missed(spark):
+    vectors = np.random.default_rng(0).normal(size=(2000, 64))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {(r["query_id"], r["id"]) for r in find_neighbours(frame, frame.where("vec_id % 50 = 0")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    score = unit[::50] @ unit.T
+    score[np.arange(40), np.arange(0, 2000, 50)] = -2
+    nearest = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-score)[:, :5]) for i in row}
+    assert len(found & nearest) >= 0.98 * len(nearest)
+
+
 def test_operators_on_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")
