@@ -23,8 +23,12 @@ def _like(docs: DataFrame, result: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
-    return _like(docs, classify_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("predicted = 1"))
+    """Documents that the quality classifier accepts; it learns from the labelled ones among them.
+
+    All documents stay if there is nothing to learn from: no labels, or only good or only bad ones.
+    """
+    scored = classify_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _like(docs, scored.where("predicted = 1 or predicted is null"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

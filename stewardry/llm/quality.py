@@ -74,10 +74,11 @@ class Ftrl:
         self.z[at] += gradient - (np.sqrt(self.n[at]) - np.sqrt(before)) / self.alpha * weight
 
 
-def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label", order_col: str = "order", epochs: int = 3) -> bytes:
+def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label", order_col: str = "order", epochs: int = 3) -> bytes | None:
     """Weights learnt from rows with a text and a label of 0 or 1, taken in ``order_col``.
 
-    The rows go through one task, so the caller bounds their number. Without any the weights are 0.
+    The rows go through one task, so the caller bounds their number. Without rows of both labels
+    there is nothing to tell apart, and the result is None.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +93,8 @@ def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+        if len({label for _, _, label, _ in rows}) < 2:
+            return
         model = Ftrl()
         for _ in range(epochs):
             for at, value, label, _ in rows:
@@ -101,7 +104,7 @@ def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     chosen = labelled.select(column(text_col).alias("text"), column(label_col).cast("int").alias("label"), column(order_col).cast("long").alias("order"))
     found = chosen.mapInArrow(extract, "at binary, value binary, label int, order long")
     row = found.repartition(1).sortWithinPartitions("order", "label", "at").mapInArrow(fit, "weights binary").first()
-    return bytes(row["weights"]) if row else bytes(4 * ((1 << BITS) + 1))
+    return bytes(row["weights"]) if row else None
 
 
 def quality_score(spark, weights: bytes, text: Column) -> Column:
@@ -137,6 +140,7 @@ def classify_quality(
     are replaced. The model learns from at most ``sample_rows`` labelled rows, chosen by a hash of
     their id; ``learn_from`` is a condition on ``id_col`` that keeps other rows out of training. Only
     the text is an input of a score. Null labels don't count; a null text is scored as an empty one.
+    If the labelled rows are not of both kinds, nothing can be learnt: ``score`` and ``predicted`` are null.
     """
     ids = column(id_col)
     known = labels.where(column(label_col).isNotNull() & ids.isNotNull())
@@ -146,6 +150,6 @@ def classify_quality(
     sample = known.groupBy(ids.alias("known_id"), order.alias("order")).agg(F.max(column(label_col)).alias("label")).orderBy("order", "known_id").limit(sample_rows)
     labelled = docs.select(ids.alias("id"), column(text_col).alias("text")).join(F.broadcast(sample), F.col("id") == F.col("known_id"))
     weights = train_quality(labelled)
-    score = quality_score(docs.sparkSession, weights, F.col("text"))
+    score = quality_score(docs.sparkSession, weights, F.col("text")) if weights else F.lit(None).cast("double")
     scored = pack(docs, text=text_col).withColumn("score", score)
     return unpack(scored, docs.columns, {text_col: F.col("text")}, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))

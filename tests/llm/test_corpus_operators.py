@@ -6,6 +6,7 @@ import random
 import numpy as np
 import plain
 import pytest
+from corpus_pipeline import keep_good_quality, mix_to_targets
 from pyspark.sql import functions as F
 
 from stewardry.llm.chat import escape, format_turns, read_turns, unescape
@@ -101,6 +102,13 @@ def test_quality_of_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in scored)
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(77, 1), (78, 0)], [(1, 0), (2, 0)]])
+def test_all_documents_stay_without_labels_to_learn_from(spark, tmp_path, labels):
+    docs = spark.createDataFrame([(i, f"a quiet river runs past mill {i}") for i in range(5)], "doc_id bigint, text string")
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert sorted(keep_good_quality(spark, docs, str(tmp_path)).collect()) == sorted(docs.collect())
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(600, 12)) + 3 * rng.normal(size=(10, 12))[np.arange(600) % 10]
