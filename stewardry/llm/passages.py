@@ -42,9 +42,10 @@ def _by_document(document: np.ndarray, documents: int, values: pa.Array) -> pa.A
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 20) -> DataFrame:
     """(id, n_words, n_removed, text) without the words of windows that start earlier in the corpus.
 
-    Earlier is a smaller id, or an earlier start in the same document. Windows are judged on the
-    input, not on what is left. Words are divided by ASCII white space; the kept ones are joined by
-    one space. A null text has no words. Ids are expected to be unique and not null.
+    Earlier is a smaller id, or an earlier start in the same document. Rows that repeat an id are
+    documents of their own, in any order, and rows without an id come last. Windows are judged on
+    the input, not on what is left. Words are divided by ASCII white space; the kept ones are joined
+    by one space. A null text has no words.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -96,12 +97,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             fields = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
             yield pa.StructArray.from_arrays([*fields[:2], fields[2].cast(pa.string())], names=["n_words", "n_removed", "text"])
 
-    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    shared = sharing_a_key(texts.select("id", F.explode(anchors("text")).alias("key")))
-    shared = materialize(shared.groupBy("id").agg(F.collect_set("key").alias("shared")).withColumnRenamed("id", "at"))
-    found = texts.join(shared, F.col("id") == F.col("at")).select("id", F.explode(suspects("text", "shared")).alias("window"))
-    found = materialize(found.select("id", "window.*"))
-    first = found.groupBy("hash").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    again = found.join(materialize(first.select("hash", "first")), "hash").where(F.struct("id", "start") != F.col("first"))
-    again = materialize(again.groupBy(F.col("id").alias("at")).agg(F.collect_list("start").alias("starts")))
-    return texts.join(again, F.col("id") == F.col("at"), "left").select("id", cut("text", "starts").alias("cut")).select("id", "cut.*")
+    # The row numbers are stored with the texts, as they could change if they were computed again.
+    texts = materialize(docs.select(F.monotonically_increasing_id().alias("row"), column(id_col).alias("id"), column(text_col).alias("text")))
+    shared = sharing_a_key(texts.select("row", F.explode(anchors("text")).alias("key")))
+    shared = materialize(shared.groupBy(F.col("row").alias("at")).agg(F.collect_set("key").alias("shared")))
+    found = texts.join(shared, F.col("row") == F.col("at")).select("id", "row", F.explode(suspects("text", "shared")).alias("window"))
+    found = materialize(found.select("id", "row", "window.*"))
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "start")
+    first = found.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    again = found.join(materialize(first.select("hash", "first.row", "first.start").toDF("hash", "first_row", "first_start")), "hash")
+    again = again.where((F.col("row") != F.col("first_row")) | (F.col("start") != F.col("first_start")))
+    again = materialize(again.groupBy(F.col("row").alias("at")).agg(F.collect_list("start").alias("starts")))
+    return texts.join(again, F.col("row") == F.col("at"), "left").select("id", cut("text", "starts").alias("cut")).select("id", "cut.*")

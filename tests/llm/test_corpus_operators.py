@@ -57,6 +57,14 @@ def test_repeated_passages(docs):
     assert {r["id"]: (r["n_words"], r["n_removed"], plain.sha(r["text"])) for r in rows} == plain.repeated_passages(DOCS)
 
 
+def test_repeated_passages_of_rows_that_share_an_id_or_have_none(spark):
+    passage, other = (" ".join(f"{c}{k}" for k in range(30)) for c in "ab")
+    rows = [(None, passage), (1, passage), (1, passage), (1, "short"), (1, other), (None, f"new {other}"), (None, None)]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    kept = [(1, 30, 0, passage), (1, 30, 30, ""), (1, 1, 0, "short"), (1, 30, 0, other), (None, 30, 30, ""), (None, 31, 30, "new"), (None, 0, 0, "")]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, kept))
+
+
 @pytest.mark.parametrize("most_bytes", [1 << 20, 200])
 def test_benchmark_in_one_pass_or_several(spark, docs, most_bytes):
     items = [(1, DOCS[7][1]), (2, "ONE, two"), (3, None), (4, ""), (None, "one"), (5, " ".join(DOCS[8][1].split()[3:20]))]
