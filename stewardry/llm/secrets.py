@@ -26,6 +26,12 @@ _PAIR = re.compile(
     r"""([A-Za-z_][\w.-]{0,127})["'\]]{0,2}[\x20\t]*(?:=>|:=|=|:)[\x20\t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w+/.=$-]+))""", re.ASCII
 )
 _OPERATOR = re.compile(r"[:=]")
+#: What may stand before the colon of a typed declaration, and what follows it: the type, ``=`` and the value.
+_DECLARED = re.compile(r"""([A-Za-z_][\w.-]{0,127})[?!]?[\x20\t]*\Z""", re.ASCII)
+_TYPE = r"""[&*]{0,2}(?:'\w{1,40}\x20)?(?:(?:mut|dyn)\x20)?(?:[A-Za-z_][\w.:]{0,127}(?:[<\[][^="\n]{0,127}[>\]])?|\[[^="\n]{0,127}\])(?:\[\])?[?!]?"""
+_TYPED = re.compile(
+    rf"""[\x20\t]*{_TYPE}(?:[\x20\t]*\|[\x20\t]*{_TYPE}){{0,8}}[\x20\t]*=(?![=>])[\x20\t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w+/.=$-]+))""", re.ASCII
+)
 #: Parts of names and how strongly they mark a secret, from 0 to 1.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0, "credential": 0.9, "private": 0.7, "auth": 0.6, "key": 0.5}
 
@@ -52,15 +58,21 @@ def assigned_literals(text: str, threshold: float = 0.45) -> list[tuple[int, int
         line = max(text.rfind("\n", 0, operator.start()) + 1, at, operator.start() - 160)
         if found := _PAIR.search(text, line):
             if found.start() <= operator.start():
-                pairs.append(found)
+                pairs.append((found[1], found))
                 at = found.end()
+        # What follows a colon may be a value or a type, so a typed declaration counts beside the plain pair.
+        if operator[0] == ":" and (typed := _TYPED.match(text, operator.end())):
+            if name := _DECLARED.search(text, line, operator.start()):
+                pairs.append((name[1], typed))
     values: dict[str, tuple[int, int]] = {}
     best: dict[tuple[int, int], float] = {}
-    for pair in pairs:
-        group = next(k for k in (2, 3, 4) if pair[k] is not None)
-        span = values.get(pair[4], pair.span(group)) if group == 4 else pair.span(group)
-        values[pair[1]] = span
-        best[span] = max(best.get(span, 0.0), _name_score(pair[1]))
+    for name, pair in pairs:
+        # The last group of either pattern is a value without quotes, which may be another name.
+        span = pair.span(pair.lastindex)
+        if pair.lastindex == pair.re.groups:
+            span = values.get(pair[pair.lastindex], span)
+        values[name] = span
+        best[span] = max(best.get(span, 0.0), _name_score(name))
     return sorted(s for s, name in best.items() if name * _literal_score(text[s[0] : s[1]]) >= threshold)
 
 

@@ -173,6 +173,30 @@ def test_secrets_reach_sensitive_names_through_constants():
     assert secret_spans('token = "short"') == []
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        'api_key: str = "x9Kq27LmZp41"',
+        'api_key: Optional[str] = "x9Kq27LmZp41"',
+        "private apiKey?: string | null = 'x9Kq27LmZp41';",
+        'const apiKey:string="x9Kq27LmZp41";',
+        'val apiKey: String? = "x9Kq27LmZp41"',
+        'const API_KEY: &\'static str = "x9Kq27LmZp41";',
+        'let api_key: &str = "x9Kq27LmZp41";',
+    ],
+)
+def test_secrets_in_typed_declarations(line):
+    # The credential is made up for the test.
+    text = f'name: str = "x9Kq27LmZp42"\n{line}\n'
+    assert [text[a:b] for a, b in assigned_literals(text)] == ["x9Kq27LmZp41"]
+
+
+def test_a_value_before_an_equals_sign_is_still_a_secret():
+    # The credentials are made up for the test.
+    text = '-H "X-Token: x9Kq27LmZp41=" -d "a"\ntoken: x9Kq27LmZp43==\n'
+    assert [text[a:b] for a, b in assigned_literals(text)] == ["x9Kq27LmZp41=", "x9Kq27LmZp43=="]
+
+
 def test_section_tokens_add_up(spark):
     from stewardry.llm.token_counts import count_section_tokens
 
