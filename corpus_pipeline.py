@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stewardry.llm.decontaminate import find_benchmark
 from stewardry.llm.line_dedup import drop_shared_lines
-from stewardry.llm.mixing import mix_sources
+from stewardry.llm.mixing import length_preference, mix_sources
 from stewardry.llm.near_duplicates import drop_near_duplicates
 from stewardry.llm.quality import classify_quality
 from stewardry.llm.rows import column
@@ -47,8 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix: every document as often as its source's target takes it."""
-    mixed = mix_sources(docs)
+    """The mix: every document as often as its source's target takes it, longer ones with better odds."""
+    mixed = mix_sources(docs.withColumn("length_preference", length_preference()), preference_col="length_preference")
     return _like(docs, mixed.select("*", F.explode(F.array_repeat(F.lit(True), F.col("copies")))))
 
 

@@ -19,8 +19,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 STEPS = 1 << 16
 
 
+def length_preference(text_col: str = "text") -> Column:
+    """Square root of a text's length: whole articles are taken before fragments, and short texts keep a chance."""
+    return F.sqrt(F.length(column(text_col)))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_copies: int) -> DataFrame:
-    """Target of each row of (source, source_size): shares of the total by weight, within ``max_copies`` times the size.
+    """Add the target to each row of (source, source_size): shares of the total by weight, within ``max_copies`` times the size.
 
     Weights go to sources in code point order, repeating, null last. What a full source can't take
     is shared among the others by weight. This sorts the table of sources, one row each, in one task.
@@ -38,14 +43,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_copies: int
         sizes.withColumns({"weight": weight, "most": most})
         .withColumn("level", level)
         .withColumn("target", F.least("most", F.col("weight") * F.max("level").over(everything)))
-        .select("source", "source_size", "target")
+        .drop("weight", "most", "level")
     )
 
 
-def _rank(doc_id: Column, weight: Column, part: Column, seed: int) -> Column:
+def _rank(doc_id: Column, chance: Column, seed: int) -> Column:
     """Pareto rank in [0, 1]: random odds over inclusion odds, turned back into a share."""
     uniform = (F.xxhash64(F.lit(seed), doc_id).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / F.lit(float(1 << 52))
-    chance = F.least(F.greatest(part * weight, F.lit(1e-12)), F.lit(1 - 1e-12))
+    chance = F.least(F.greatest(chance, F.lit(1e-12)), F.lit(1 - 1e-12))
     odds = uniform / (1 - uniform) * (1 - chance) / chance
     return odds / (1 + odds)
 
@@ -66,7 +71,8 @@ def mix_sources(
     and ``copies`` (0 to ``max_copies``); input columns of those names are replaced. The words taken
     from a source differ from its target by half a document at most: the one at the cut. Documents
     with a higher ``preference_col`` (1 if null or not given) are likelier to get the last, partial
-    copy. The same ids and seed always give the same mix.
+    copy: their chances are in proportion to it, up to certainty. The same ids and seed always give
+    the same mix.
 
     A null or empty text has size 0. A null source is a source of its own. Rows that repeat an id
     draw the same random number and follow each other in the ranking.
@@ -76,18 +82,20 @@ def mix_sources(
     light = materialize(
         docs.select(column(id_col).alias("id"), column(source_col).alias("source"), size.alias("size"), preference.alias("preference"))
     )
-    targets = source_targets(light.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
+    sizes = light.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("preferred"))
+    targets = source_targets(sizes, weights, max_copies)
     times = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
     targets = materialize(
         targets.withColumn("whole", F.floor(times + 1e-12).cast("int"))
         .withColumn("rest", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-        .withColumn("part", F.coalesce(F.try_divide("rest", F.col("source_size").cast("double")), F.lit(0.0)))
+        .withColumn("part", F.coalesce(F.try_divide("rest", "preferred"), F.lit(0.0)))
+        .drop("preferred")
     )
 
     def with_targets(frame: DataFrame) -> DataFrame:
         own = targets.withColumnRenamed("source", "its_source")
         joined = frame.join(own, F.col("source").eqNullSafe(F.col("its_source"))).drop("its_source")
-        return joined.withColumn("rank", _rank(F.col("id"), F.col("preference"), F.col("part"), seed))
+        return joined.withColumn("rank", _rank(F.col("id"), F.col("preference") * F.col("part"), seed))
 
     step = F.least(F.floor(F.col("rank") * STEPS), F.lit(STEPS - 1))
     drawn = with_targets(light).where("rest > 0 and size > 0").withColumn("step", step)

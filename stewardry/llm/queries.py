@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stewardry.llm.chat import format_chats, read_back, text_part
 from stewardry.llm.decontaminate import find_benchmark
 from stewardry.llm.line_dedup import drop_shared_lines
-from stewardry.llm.mixing import mix_sources
+from stewardry.llm.mixing import length_preference, mix_sources
 from stewardry.llm.near_duplicates import group_near_duplicates
 from stewardry.llm.neighbours import find_neighbours
 from stewardry.llm.passages import drop_repeated_passages
@@ -39,8 +39,9 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document: the words that a mix of all sources, weighted 1, 2, 3 in turn, takes from it."""
-    docs = mix_sources(_table(spark, base_dir, "documents").select("doc_id", "text", "source"))
+    """Per document: the words that a mix of all sources, weighted 1, 2, 3 in turn, takes from it, longer ones first by odds."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", "source", length_preference().alias("preference"))
+    docs = mix_sources(docs, preference_col="preference")
     return docs.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

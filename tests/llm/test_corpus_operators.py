@@ -18,6 +18,7 @@ from stewardry.llm.near_duplicates import drop_near_duplicates, group_near_dupli
 from stewardry.llm.neighbours import find_neighbours
 from stewardry.llm.passages import drop_repeated_passages
 from stewardry.llm.quality import classify_quality
+from stewardry.llm.queries import source_mix
 from stewardry.llm.secrets import assigned_literals, secret_spans
 
 SCHEMA = "doc_id bigint, text string, source string, n_words string"
@@ -99,6 +100,26 @@ def test_mix_is_near_its_targets_and_repeatable(spark):
     assert {r["doc_id"]: r["copies"] for r in mixed.collect()} == again
 
 
+def test_mix_takes_preferred_documents_more_often(spark):
+    docs = spark.createDataFrame([(i, "word " * 5, "ab"[i % 2], 300.0 if i % 4 < 2 else 100.0) for i in range(4000)], "doc_id bigint, text string, source string, liked double")
+    taken = mix_sources(docs, preference_col="liked").where("source = 'a'").groupBy("liked").agg(F.sum("copies").alias("n")).collect()
+    # Source a gets two thirds of its words: chances of 1 and 1/3.
+    taken = {r["liked"]: r["n"] for r in taken}
+    assert taken[300.0] > 950 and 300 < taken[100.0] < 400
+
+
+def test_stored_mix_prefers_longer_documents(spark, tmp_path):
+    rows = [(i, "word " * (90 if i % 4 < 2 else 10), "ab"[i % 2]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = source_mix(spark, str(tmp_path)).where("doc_id % 2 = 0 and taken > 0")
+    piped = mix_to_targets(spark, docs, str(tmp_path)).where("source = 'a'").withColumn("size", F.length("text") / 5)
+    assert piped.columns == [*docs.columns, "size"]
+    for taken in (mixed, piped):
+        n = {r["size"]: r["count"] for r in taken.groupBy("size").count().collect()}
+        assert n[90] > 1.5 * n[10] > 0
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(1)
     good = lambda: " ".join(rng.choice("a quiet river runs past the old mill and on to sea".split()) for _ in range(60))
