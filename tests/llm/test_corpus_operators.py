@@ -226,3 +226,17 @@ def test_section_tokens_add_up(spark):
     total = lambda df: {r["id"]: r["n"] for r in df.groupBy("id").agg(F.sum("n_tokens").alias("n")).collect()}
     assert total(first) == total(last) and total(first)[2] == total(first)[3] == 0
     assert [(r["start"], r["end"]) for r in first.where("id = 1").orderBy("section").collect()] == [(0, 8), (8, 9), (9, 17), (17, 17)]
+
+
+def test_section_tokens_of_given_spans(spark):
+    from stewardry.llm.token_counts import count_section_tokens
+
+    # A title, a body with a nested part, a span beyond the text, and one with a null.
+    text = "Thrée mills\none two three"
+    rows = [(1, text, [(0, 12), (12, 25), (16, 25), (20, 99), (None, 5)]), (2, text, None), (3, None, [(0, 4)])]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, parts array<struct<start:int,end:int>>")
+    found = count_section_tokens(frame, spans_col="parts").orderBy("id", "section").collect()
+    assert [(r["id"], r["start"], r["end"]) for r in found] == [(1, 0, 12), (1, 12, 25), (1, 16, 25), (1, 20, 25), (1, 0, 0), (3, 0, 0)]
+    title, body, nested, late, empty, missing = (r["n_tokens"] for r in found)
+    whole = count_section_tokens(frame.where("doc_id = 1")).agg(F.sum("n_tokens")).first()[0]
+    assert title + body == whole and body > nested > 0 and late == empty == missing == 0
