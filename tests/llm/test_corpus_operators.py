@@ -7,6 +7,7 @@ import numpy as np
 import plain
 import pytest
 from corpus_pipeline import keep_good_quality, mix_to_targets
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from stewardry.llm.chat import escape, format_turns, read_turns, unescape
@@ -164,6 +165,34 @@ def test_neighbours_of_long_vectors_are_hardly_missed(spark):
     assert len(found & nearest) >= 0.98 * len(nearest)
 
 
+def test_neighbours_compare_blocks_of_bounded_size(spark, monkeypatch):
+    # All vectors point the same way, so that every query looks into the one bucket they share.
+    frame = spark.createDataFrame([(i, [1.0 + i % 7, 0.0, 0.0, 0.0]) for i in range(900)], "vec_id bigint, embedding array<double>")
+    too_large = spark.sparkContext.accumulator(0)
+    cogroup = GroupedData.cogroup
+
+    def watched(left, right):
+        both = cogroup(left, right)
+
+        def measured(apply):
+            def run(compare, schema):
+                def counted(a, b):
+                    too_large.add(int(len(a) > 150 or len(b) > 150))
+                    return compare(a, b)
+
+                return apply(counted, schema)
+
+            return run
+
+        both.applyInArrow, both.applyInPandas = measured(both.applyInArrow), measured(both.applyInPandas)
+        return both
+
+    monkeypatch.setattr(GroupedData, "cogroup", watched)
+    found = find_neighbours(frame, frame, k=2, block=100).where("query_id < 3").orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["id"]) for r in found] == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1)]
+    assert too_large.value == 0
+
+
 def test_operators_on_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")
