@@ -31,3 +31,9 @@ def unpack(packed: DataFrame, like: list[str], back: dict[str, Column], **added:
     new = {name.lower() for name in added}
     old = [back[c].alias(c) if c in back else F.col("row").getField(c).alias(c) for c in like if c.lower() not in new]
     return packed.select(*old, *(c.alias(name) for name, c in added.items()))
+
+
+def parts_for(docs: DataFrame, text_col: str, most_bytes: int = 64 << 20) -> int:
+    """How many parts to divide work on all texts into: at least the shuffle partitions, and few enough bytes in each."""
+    total = docs.agg(F.sum(F.octet_length(column(text_col)))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // most_bytes))
