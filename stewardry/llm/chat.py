@@ -36,12 +36,25 @@ def unescape(text: str) -> str:
 
 
 class PartVisitor:
-    """Flattens content parts in order; each kind of part has a method of its own."""
+    """Flattens content parts in order; each kind of part has a method of its own.
+
+    Neighbouring text parts are escaped as one text, as a control string may be split over them.
+    """
 
     def __init__(self) -> None:
-        self.text: list[str] = []
+        self.done: list[str] = []
+        self.open: list[str] = []
         self.attachments: list[tuple[str, str | None, int]] = []
 
+    def body(self) -> str:
+        """Everything visited so far."""
+        self._close_text()
+        return "".join(self.done)
+
+    def _close_text(self) -> None:
+        self.done.append(escape("".join(self.open)))
+        self.open.clear()
+
     def visit(self, part: dict[str, Any]) -> None:
         method = getattr(self, f"visit_{part.get('type') or 'text'}", None)
         if method is None:
@@ -49,11 +62,13 @@ class PartVisitor:
         method(part)
 
     def visit_text(self, part: dict[str, Any]) -> None:
-        self.text.append(escape(part.get("text") or ""))
+        self.open.append(part.get("text") or "")
 
     def _attach(self, kind: str, part: dict[str, Any]) -> None:
-        self.text.append(f"<|{kind}|>")
-        self.attachments.append((kind, part.get("ref"), part.get("tokens") or 1))
+        self._close_text()
+        self.done.append(f"<|{kind}|>")
+        tokens = part.get("tokens")
+        self.attachments.append((kind, part.get("ref"), 1 if tokens is None else tokens))
 
     def visit_image(self, part: dict[str, Any]) -> None:
         self._attach("image", part)
@@ -72,7 +87,7 @@ def format_turns(turns: list[dict[str, Any]]) -> dict[str, Any]:
         visitor = PartVisitor()
         for part in turn["parts"] or []:
             visitor.visit(part)
-        head, body = f"{TURN}{escape(turn['role'] or '')}{TEXT}", "".join(visitor.text)
+        head, body = f"{TURN}{escape(turn['role'] or '')}{TEXT}", visitor.body()
         if turn["role"] == "assistant":
             loss.append((at + len(head), at + len(head) + len(body)))
         out.append(f"{head}{body}{END}")
@@ -109,7 +124,8 @@ def text_part(text: Column) -> Column:
 def format_chats(messages: DataFrame, parts: Column, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role") -> DataFrame:
     """(conv_id, n_turns, formatted, loss, attachments) of each conversation.
 
-    ``parts`` is an array of (type, text, ref, tokens). Turns are put in order of ``turn_col``, null
+    ``parts`` is an array of (type, text, ref, tokens). A null type means text, and null tokens count as
+    one; a type other than text, image, audio and document fails the job. Turns are put in order of ``turn_col``, null
     first, ties by role and content; repeated rows are turns of their own. A null role or text is
     empty. Each conversation becomes one row, so it has to fit into one.
     """

@@ -90,3 +90,27 @@ def near_groups(docs, width=4, percent=85):
             a, b = sorted((root(i), root(j)))
             group[b] = a
     return {i: (len(sets[i]), root(i)) for i in sets}
+
+
+def fixed_secrets(text):
+    """(start, kind, end) of what the three fixed patterns find, short findings dropped afterwards."""
+    patterns = [
+        (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE, 2, 12),
+        ("AKIA[A-Z0-9]+", 0, 0, 18),
+        ("[0-9a-f]+", 0, 0, 16),
+    ]
+    found = [(m.start(), kind, m.end()) for kind, (p, flags, group, least) in enumerate(patterns) for m in re.finditer(p, text, flags) if len(m[group]) >= least]
+    return sorted(found)
+
+
+def chat_turns(rows):
+    """{conv_id: (n_turns, digest of roles and texts, digest and length of what assistants say)} of (conv_id, turn, role, text)."""
+    chats = defaultdict(list)
+    for conv, turn, role, text in rows:
+        chats[conv].append((turn is not None, turn or 0, role or "", text or ""))
+    out = {}
+    for conv, turns in chats.items():
+        turns.sort()
+        learnt = "".join(text for *_, role, text in turns if role == "assistant")
+        out[conv] = (len(turns), sha("".join(f"{role}\n{text}\n" for *_, role, text in turns)), len(learnt), sha(learnt))
+    return out
