@@ -11,6 +11,7 @@ from stewardry.llm.line_dedup import drop_shared_lines
 from stewardry.llm.mixing import length_preference, mix_sources
 from stewardry.llm.near_duplicates import group_near_duplicates
 from stewardry.llm.neighbours import find_neighbours
+from stewardry.llm.packing import pack_documents
 from stewardry.llm.passages import drop_repeated_passages
 from stewardry.llm.quality import classify_quality
 from stewardry.llm.secrets import KINDS, find_secrets
@@ -104,3 +105,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     vectors = _table(spark, base_dir, "embeddings")
     return find_neighbours(vectors, vectors.where("vec_id % 50 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per piece of a document: its place in the packed sequences, and a checksum of its token ids."""
+    pieces = pack_documents(_table(spark, base_dir, "documents"))
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

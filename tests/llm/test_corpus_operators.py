@@ -311,7 +311,7 @@ def test_fixed_secret_patterns(spark):
     rng = random.Random(5)
     pieces = ["password", '": "', " = ", "AKIA", "ABCDEFGH1234567890", "0123456789abcdef", "deadbeef", " ", "é", "api_key:", "Zz09+/_.=-", "\n", "SECRET"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(40))) for _ in range(300)] + [None, ""]
-    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string, secrets string")
+    frame = spark.createDataFrame([(i, text, "mine") for i, text in enumerate(texts)], "doc_id bigint, text string, secrets string")
     for row in find_secrets(frame).collect():
         found = [(s["start"], KINDS.index(s["kind"]), s["end"]) for s in row["secrets"] if s["kind"] != "literal"]
         assert found == plain.fixed_secrets(texts[row["doc_id"]] or "")
