@@ -14,8 +14,10 @@ from stewardry.llm.neighbours import find_neighbours
 from stewardry.llm.packing import pack_documents
 from stewardry.llm.passages import drop_repeated_passages
 from stewardry.llm.quality import classify_quality
+from stewardry.llm.repair import repair_conversations
 from stewardry.llm.secrets import KINDS, find_secrets
 from stewardry.llm.token_counts import count_section_tokens
+from stewardry.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -111,3 +113,22 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per piece of a document: its place in the packed sequences, and a checksum of its token ids."""
     pieces = pack_documents(_table(spark, base_dir, "documents"))
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per embedding and component: its whitened coordinate, with the figures of the whole fit."""
+    found = whiten(_table(spark, base_dir, "embeddings"))
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "own")
+    found = found.select("vec_id", "n", F.col("deviation").cast("bigint").alias("deviation"), "identity_error", component)
+    columns = "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("own.whitened"), F.col("own.explained"), "identity_error"
+    return found.select(*columns)
+
+
+def repair_digests(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per id of ``conversations``: faults, the cheapest repair of its ``messages``, and a digest of the repaired turns."""
+    found = repair_conversations(messages).withColumnRenamed("conv_id", "at")
+    found = conversations.select("conv_id").distinct().join(found, F.col("conv_id") == F.col("at"), "left")
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    counts = (F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost"))
+    digest = F.sha2(F.encode(F.coalesce(lines, F.lit("")), "UTF-8"), 256)
+    return found.select("conv_id", *counts, F.coalesce("edits", F.lit("")).alias("audit"), digest.alias("repaired_sha256"))
