@@ -26,28 +26,42 @@ from stewardry.llm.rows import column
 from stewardry.sources.publish import materialize
 
 _CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
-#: Chunks of text whose ids a task remembers, and the length up to which it does.
+#: Chunks of text whose ids a task remembers, twice over, and the length up to which it does.
 _REMEMBERED, _SHORT = 1 << 18, 48
 
 
 class Encoder:
-    """Ids of texts as bytes, four for each, by a tokenizer that never joins characters across white space."""
+    """Ids of texts as bytes, four for each.
+
+    If the tokenizer never joins characters across white space, as those with word ends, chunks between
+    white space are encoded once and remembered.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.by_chunk = self._ids(["one\n two"])[0] == b"".join(self._ids(["one", "two"]))
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
-        chunks = _CHUNK.findall(text)
-        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known.clear()
-            new = list(dict.fromkeys(chunks))
-        ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        own = {c: np.array(e.ids, "<u4").tobytes() for c, e in zip(new, ids)}
-        out = b"".join([self.known.get(c) or own.get(c, b"") for c in chunks])
-        self.known.update((c, ids) for c, ids in own.items() if len(c) <= _SHORT)
-        return out
+        if not self.by_chunk:
+            return self._ids([text])[0]
+        chunks, own = _CHUNK.findall(text), {}
+        new = []
+        for chunk in dict.fromkeys(chunks):
+            ids = self.recent.get(chunk)
+            if ids is None and (ids := self.older.get(chunk)) is None:
+                new.append(chunk)
+            else:
+                own[chunk] = ids
+        own.update(zip(new, self._ids(new)))
+        if len(self.recent) > _REMEMBERED:
+            self.recent, self.older = {}, self.recent
+        self.recent.update((chunk, ids) for chunk, ids in own.items() if len(chunk) <= _SHORT)
+        return b"".join([own[chunk] for chunk in chunks])
 
 
 class Pattern(NamedTuple):

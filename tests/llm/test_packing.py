@@ -78,3 +78,11 @@ def test_documents_lie_whole_in_gapless_sequences(spark, capacity):
 
 def test_no_documents_make_no_sequences(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id string, text string")).collect() == []
+
+
+def test_tokenizers_that_join_across_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "The old mill's  wheel\n turns"
+    row = pack_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), tokenizer=path, end_id=50256, capacity=1024).collect()
+    ids = [x for r in sorted(row, key=lambda r: r["start"]) for x in np.frombuffer(r["ids"], "<u4").tolist()]
+    assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [50256]
