@@ -26,8 +26,8 @@ from stewardry.llm.rows import column
 from stewardry.sources.publish import materialize
 
 _CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
-#: Chunks of text whose ids a task remembers, twice over, and the length up to which it does.
-_REMEMBERED, _SHORT = 1 << 18, 48
+#: About how many chunks of text a task remembers the ids of, and the length up to which it does.
+_REMEMBERED, _SHORT = 1 << 19, 48
 
 
 class Encoder:
@@ -39,8 +39,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.by_chunk = self._ids(["one\n two"])[0] == b"".join(self._ids(["one", "two"]))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -49,19 +48,16 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         if not self.by_chunk:
             return self._ids([text])[0]
-        chunks, own = _CHUNK.findall(text), {}
-        new = []
-        for chunk in dict.fromkeys(chunks):
-            ids = self.recent.get(chunk)
-            if ids is None and (ids := self.older.get(chunk)) is None:
-                new.append(chunk)
-            else:
-                own[chunk] = ids
-        own.update(zip(new, self._ids(new)))
-        if len(self.recent) > _REMEMBERED:
-            self.recent, self.older = {}, self.recent
-        self.recent.update((chunk, ids) for chunk, ids in own.items() if len(chunk) <= _SHORT)
-        return b"".join([own[chunk] for chunk in chunks])
+        chunks = _CHUNK.findall(text)
+        found = list(map(self.known.get, chunks))
+        if None in found:
+            new = list({chunk for chunk, ids in zip(chunks, found) if ids is None})
+            own = dict(zip(new, self._ids(new)))
+            found = [own[chunk] if ids is None else ids for chunk, ids in zip(chunks, found)]
+            if len(self.known) > _REMEMBERED:
+                self.known.clear()
+            self.known.update((chunk, ids) for chunk, ids in own.items() if len(chunk) <= _SHORT)
+        return b"".join(found)
 
 
 class Pattern(NamedTuple):
