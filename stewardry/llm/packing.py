@@ -12,7 +12,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import unicodedata
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,40 +28,80 @@ from stewardry.llm.rows import column
 from stewardry.sources.publish import materialize
 
 _CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
-#: About how many chunks of text a task remembers the ids of, and the length up to which it does.
+_MARKS = ".,;:!?"
+#: About how many chunks of text a Python worker remembers the ids of, and the length up to which it does.
 _REMEMBERED, _SHORT = 1 << 19, 48
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+#: How byte-level tokenizers write bytes: visible ones as themselves, the others as characters from 256 on.
+_BYTES = {b: 0x100 + k for k, b in enumerate(sorted(set(range(0x100)) - _VISIBLE))}
 
 
 class Encoder:
     """Ids of texts as bytes, four for each.
 
     If the tokenizer never joins characters across white space, as those with word ends, chunks between
-    white space are encoded once and remembered.
+    white space are encoded once and remembered. If it also parts letters from marks and ignores case, the
+    words among them go straight to its model. Both are tried out first.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-        self.by_chunk = self._ids(["one\n two"])[0] == b"".join(self._ids(["one", "two"]))
+        self.by_chunk = self._encode(["one\n two"])[0] == b"".join(self._encode(["one", "two"]))
+        probe = "Mill, río?! straße: x."
+        self.by_word = self.by_chunk and self._encode([probe])[0] == b"".join(map(self._word, ["mill", ",", "río", "?!", "straße", ":", "x", "."]))
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, word: str) -> bytes:
+        """Ids of lower-case letters, or of marks."""
+        ids = self.known.get(word)
+        if ids is None:
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+            ids = np.array([token.id for token in self.model.tokenize(shown)], "<u4").tobytes()
+            self._remember(word, ids)
+        return ids
+
+    def _remember(self, chunk: str, ids: bytes) -> None:
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        if len(chunk) <= _SHORT:
+            self.known[chunk] = ids
+
+    def _learn(self, chunks: set[str]) -> dict[str, bytes]:
+        own, rest = {}, []
+        for chunk in chunks:
+            word = chunk.rstrip(_MARKS)
+            # Beyond ASCII, other rules for capitals and composed letters may hold.
+            lower = word.lower() if word.isascii() else word
+            if self.by_word and word.isalpha() and len(word) <= _SHORT and lower == word.lower() and unicodedata.is_normalized("NFC", word):
+                own[chunk] = self._word(lower) + (self._word(chunk[len(word) :]) if len(word) < len(chunk) else b"")
+            else:
+                rest.append(chunk)
+        own.update(zip(rest, self._encode(rest)))
+        for chunk, ids in own.items():
+            self._remember(chunk, ids)
+        return own
+
     def encode(self, text: str) -> bytes:
         if not self.by_chunk:
-            return self._ids([text])[0]
+            return self._encode([text])[0]
         chunks = _CHUNK.findall(text)
         found = list(map(self.known.get, chunks))
         if None in found:
-            new = list({chunk for chunk, ids in zip(chunks, found) if ids is None})
-            own = dict(zip(new, self._ids(new)))
+            own = self._learn({chunk for chunk, ids in zip(chunks, found) if ids is None})
             found = [own[chunk] if ids is None else ids for chunk, ids in zip(chunks, found)]
-            if len(self.known) > _REMEMBERED:
-                self.known.clear()
-            self.known.update((chunk, ids) for chunk, ids in own.items() if len(chunk) <= _SHORT)
         return b"".join(found)
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(path)
+
+
 class Pattern(NamedTuple):
     """Packs that look alike: how many there are, their length, and (length, copies) of their pieces in order."""
 
@@ -171,17 +213,17 @@ def pack_documents(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
-        encoder, seen, chunk = Encoder(path), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        own, seen, chunk = encoder(path), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first in range(0, len(batch), 256):
                 rows = []
                 for k in range(first, min(first + 256, len(batch))):
-                    ids = encoder.encode(batch.column(1)[k].as_py() or "") + end
+                    ids = own.encode(batch.column(1)[k].as_py() or "") + end
                     for at in range(0, len(ids), 4 * capacity):
-                        own = ids[at : at + 4 * capacity]
-                        rows.append((k, at // 4, len(own) // 4, own, len(ids) // 4, int(seen[len(own) // 4])))
-                        seen[len(own) // 4] += 1
+                        piece = ids[at : at + 4 * capacity]
+                        rows.append((k, at // 4, len(piece) // 4, piece, len(ids) // 4, int(seen[len(piece) // 4])))
+                        seen[len(piece) // 4] += 1
                 row, *fields = zip(*rows)
                 kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
                 arrays = [batch.column(0).take(pa.array(row)), *map(pa.array, fields, kinds), pa.array([chunk] * len(row), pa.int64())]
