@@ -73,8 +73,12 @@ NULL_RATE_NAMES = [
 EXECUTIVE_KEYWORDS = ["director", "cfo", "chief", "vp"]
 JUNIOR_LEVEL = "junior"
 
-# Cleaned status values that mean an employee has left.
+# Cleaned status values that mean an employee has left, and those of people who are employed.
 LEAVER_STATUSES = ("resigned", "terminated")
+EMPLOYED_STATUSES = ("active", "on leave")
+
+# Employee id that different people without an id of their own share.
+PLACEHOLDER_ID = "EMP0000000000"
 
 # Minimum working age used by the experience plausibility check.
 MIN_WORKING_AGE = 18

@@ -80,14 +80,16 @@ def recompute_experience(df: DataFrame, as_of: str) -> DataFrame:
     return completed_years(fill_defaults(df), as_of)
 
 
-def stage_employees(df: DataFrame, as_of: str) -> DataFrame:
+def stage_employees(df: DataFrame, as_of: str, checked: bool = True) -> DataFrame:
     """The fixed cleaning sequence applied to every raw employee row.
 
     Fill defaults, recompute experience, narrow it to a non-null SMALLINT (failing the job
     otherwise), strip one honorific and one suffix, then trim and lower-case the categorical
-    text. One projection: no shuffle, and the whole sequence runs in one codegen stage.
+    text. One projection: no shuffle, and the whole sequence runs in one codegen stage. Unless
+    ``checked``, experience stays as it is, for callers that quarantine what doesn't fit.
     """
     staged = recompute_experience(df, as_of)
-    staged = cast_checked(staged, "experience_years", nullable=False)
+    if checked:
+        staged = cast_checked(staged, "experience_years", nullable=False)
     staged = strip_suffixes(strip_honorifics(staged))
     return normalize_text(staged, trim_cols=[], lower_cols=presets.TRIM_LOWER_COLUMNS)

@@ -76,6 +76,26 @@ def error_reason(rules=presets.QUARANTINE_REASONS) -> Column:
     return F.concat_ws("", *[F.when(_holds(preds[name]), F.lit(text)) for text, name, _ in rules])
 
 
+def broken_constraints() -> Column:
+    """Every rule that keeps a staged row out of a checked star: rejecting rules and declared constraints.
+
+    An array of texts, empty for rows that conform.
+    """
+    preds = rule_predicates()
+    rules = {name: preds[name] for _, name, rejects in presets.QUARANTINE_REASONS if rejects}
+    rules["employee_id placeholder"] = F.col("employee_id") == presets.PLACEHOLDER_ID
+    rules |= {f"{c} missing": F.col(c).isNull() for c in [*CLEAN_COLUMNS, "extracted_at"]}
+    rules |= {f"{c} too long": F.length(c) > limit for c, limit in CLEAN_CONTRACT.max_length.items()}
+    rules |= {f"{c} out of range": ~in_smallint(F.col(c)) for c in CLEAN_CONTRACT.smallint}
+    return F.filter(F.array(*[F.when(_holds(rule), name) for name, rule in rules.items()]), lambda name: name.isNotNull())
+
+
+def conforming_rows(judged: DataFrame) -> DataFrame:
+    """Rows without broken constraints, in the types of the clean table, with their time of extraction."""
+    good = judged.where(F.size("broken") == 0)
+    return good.select(*[F.col(c).cast("smallint") if c in CLEAN_CONTRACT.smallint else F.col(c) for c in CLEAN_COLUMNS], "extracted_at")
+
+
 def rejected_rows(staged: DataFrame, as_of: str) -> DataFrame:
     """Rejected rows with every applicable reason and the run time, not yet numbered."""
     return staged.where(rejected()).select(
@@ -327,6 +347,22 @@ def build_dimension(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     return dense_ids(distinct, [Key(c) for c in cols], key)
 
 
+def extend_dimension(known: DataFrame | None, rows: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
+    """``known`` with the values of ``rows`` it lacks; these get the next free numbers, in ascending binary order.
+
+    The result is stored, or ``known`` itself if it lacks nothing. Rows with a NULL value get a number each
+    time, so they have to be left out before.
+    """
+    values = rows.select(*cols).distinct()
+    if known is None:
+        return materialize(build_dimension(values, cols, key))
+    new = materialize(values.join(known, list(cols), "left_anti"))
+    if new.isEmpty():
+        return known
+    used = known.agg(F.max(key)).first()[0] or 0
+    return materialize(known.select(key, *cols).unionByName(build_dimension(new, cols, key).withColumn(key, F.col(key) + used)))
+
+
 def build_department_dimension(accepted: DataFrame) -> DataFrame:
     return build_dimension(accepted, ["department"], "department_id")
 
@@ -340,32 +376,19 @@ def build_entity_dimension(accepted: DataFrame, cols: Sequence[str] = EMPLOYEE_D
     return accepted.select(*cols)
 
 
-def attach_dimension_ids(
-    accepted: DataFrame, department: DataFrame, location: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """Accepted rows with their department and location ids.
+def attach_dimension_ids(accepted: DataFrame, department: DataFrame, location: DataFrame) -> DataFrame:
+    """Accepted rows with their department and location ids and ``hire_year``.
 
-    Equality joins, so with the default inner join a NULL department, country or city drops the
-    row; a left join keeps it with a NULL id. The dimensions hold one row per distinct value;
-    each is broadcast when its size is proven small and joined by shuffle otherwise.
+    Ids are NULL where the department, or the country or city, is. The dimensions hold one row per
+    distinct value and should be stored tables, so that Spark knows which of them it can broadcast.
     """
-    return accepted.join(materialize(department), "department", how).join(
-        materialize(location), ["country", "city"], how
-    )
+    placed = accepted.join(department, "department", "left").join(location, ["country", "city"], "left")
+    return placed.withColumn("hire_year", F.col("year"))
 
 
-def build_fact(accepted: DataFrame, department: DataFrame, location: DataFrame) -> DataFrame:
-    """The employee snapshot fact: dimension ids instead of department and location."""
-    return attach_dimension_ids(accepted, department, location).select(
-        "employee_id",
-        "department_id",
-        "location_id",
-        "salary",
-        "performance_rating",
-        "experience_years",
-        "work_mode",
-        F.col("year").alias("hire_year"),
-    )
+def in_star() -> Column:
+    """True for rows with both ids, which are those of the fact."""
+    return F.col("department_id").isNotNull() & F.col("location_id").isNotNull()
 
 
 STAR_COLUMNS = [
@@ -389,13 +412,6 @@ STAR_COLUMNS = [
 ]
 
 
-def star_rows(accepted: DataFrame, department: DataFrame, location: DataFrame) -> DataFrame:
-    """The fact joined back to its dimensions: one row per accepted row with both ids."""
-    return attach_dimension_ids(accepted, department, location).withColumn(
-        "hire_year", F.col("year")
-    ).select(*STAR_COLUMNS)
-
-
 def contract_holds(report: DataFrame) -> bool:
     """True when a contract report has no violation (one small aggregate)."""
     row = report.agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("v")).first()

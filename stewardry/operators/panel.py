@@ -174,8 +174,8 @@ def group_share(
     )
     return f.join(lnd, f[by].eqNullSafe(lnd[by])).select(
         f[by].alias(by),
-        round2(share_percent(F.col("f_start"), F.col("l_start"))).alias("forest_percent_1990"),
-        round2(share_percent(F.col("f_end"), F.col("l_end"))).alias("forest_percent_2016"),
+        round2(share_percent(F.col("f_start"), F.col("l_start"))).alias(f"forest_percent_{start}"),
+        round2(share_percent(F.col("f_end"), F.col("l_end"))).alias(f"forest_percent_{end}"),
     )
 
 
@@ -196,15 +196,17 @@ def group_share_by_year(forest: DataFrame, land: DataFrame, regions: DataFrame)
     )
 
 
-def _start_end_sums(rows: DataFrame, by: list[str], start: int, end: int) -> DataFrame:
-    return (
-        rows.groupBy(*by)
-        .agg(
-            F.sum(F.when(F.col("year") == start, F.col(FOREST))).alias("forest_90"),
-            F.sum(F.when(F.col("year") == end, F.col(FOREST))).alias("forest_16"),
-        )
-        .where(F.col("forest_90").isNotNull() & F.col("forest_16").isNotNull())
+def compare_years(rows: DataFrame, by: list[str], start: int, end: int, time: str = "year", value: str = FOREST) -> DataFrame:
+    """The sums of ``value`` per group in two years, as ``start_value`` and ``end_value``; groups that lack either go."""
+    sums = rows.where(F.col(time).isin(start, end)).groupBy(*by).agg(
+        F.sum(F.when(F.col(time) == start, F.col(value))).alias("start_value"),
+        F.sum(F.when(F.col(time) == end, F.col(value))).alias("end_value"),
     )
+    return sums.dropna(subset=["start_value", "end_value"])
+
+
+def _start_end_sums(rows: DataFrame, by: list[str], start: int, end: int) -> DataFrame:
+    return compare_years(rows, by, start, end).withColumnsRenamed({"start_value": "forest_90", "end_value": "forest_16"})
 
 
 def _territory_years(forest: DataFrame, start: int, end: int) -> DataFrame:
@@ -339,12 +341,12 @@ def band_members(
     )
 
 
-def level_label(share: Column) -> Column:
-    return (
-        F.when(share < presets.LEVEL_LOW_BELOW, F.lit("Low"))
-        .when(share <= presets.LEVEL_MEDIUM_UPTO, F.lit("Medium"))
-        .otherwise(F.lit("High"))
-    )
+def level_label(
+    share: Column, below: float = presets.LEVEL_LOW_BELOW, upto: float = presets.LEVEL_MEDIUM_UPTO, labels: tuple[str, str, str] = ("Low", "Medium", "High")
+) -> Column:
+    """One of three labels: under ``below``, from there to ``upto`` inclusive, and above."""
+    low, medium, high = map(F.lit, labels)
+    return F.when(share < below, low).when(share <= upto, medium).otherwise(high)
 
 
 def band_crosstab(
@@ -356,8 +358,8 @@ def band_crosstab(
         pairs.withColumn("forestation_level", level_label(land_share()))
         .groupBy("forestation_level")
         .agg(
-            F.count_if(F.col("year") == start).alias("country_count_1990"),
-            F.count_if(F.col("year") == end).alias("country_count_2016"),
+            F.count_if(F.col("year") == start).alias(f"country_count_{start}"),
+            F.count_if(F.col("year") == end).alias(f"country_count_{end}"),
         )
     )
 

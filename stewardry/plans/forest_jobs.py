@@ -7,21 +7,27 @@ of the report as one committed set. ``start`` and ``end`` default to the report'
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions import presets
 from stewardry.operators import panel
-from stewardry.operators.latest import latest_per_key
+from stewardry.operators.latest import upsert_latest
 from stewardry.operators.profile import approx_quantiles
+from stewardry.operators.series import change_by_period, complete_series
 from stewardry.operators.validate import find_missing
 from stewardry.sources import tables
-from stewardry.sources.publish import publish_set, read_published, run_manifest
+from stewardry.sources.publish import publish_set, read_published, run_manifest, state_of
 
 START, END = presets.START_YEAR, presets.END_YEAR
 REPORT_SET = "forestation_report"
 STAGING_SET = "forest_staging"
 PANEL_SET = "forest_panel"
+FILLED_SET = "forest_panel_filled"
+#: The panels that revisions are merged into, with the tables of these.
+PANELS = {"forest_area": "forest_revisions", "land_area": "land_revisions"}
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -163,34 +169,57 @@ def forest_panel_ingest(spark: SparkSession, base_dir: str, root: str | None = N
     return run_manifest(spark, STAGING_SET, run, root).select("table_name", "row_count")
 
 
-def forest_panel_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Merge forest and land rows into tables keyed by (code, year); a revised row replaces the earlier one.
+def merge_revisions(spark: SparkSession, base_dir: str, names: dict[str, str], root: str | None = None) -> dict[str, DataFrame]:
+    """Merge delivered revisions into panels keyed by code and year, and return the merged panels.
 
-    Within the incoming tables, the row stored later is the revision: files count by modification
-    time and path, rows by their place in the file. Rows already published come before any new row. Both merged tables are committed as one set; the result is the merged panel, one row
-    per (code, year) present in either table.
+    ``names`` maps each panel to its table of revisions. The revision with the largest number counts,
+    whatever order they arrive in, also if it withdraws the value. Each source folder has panels of its
+    own, and all of them are committed as one set.
     """
-    forest, land, _ = _inputs(spark, base_dir)
-    merged = {}
-    for name, df in (("forest_area", forest), ("land_area", land)):
-        stored = F.struct(*(F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "row_index")))
-        incoming = df.select("*", stored.alias("__seq"))
-        previous = read_published(spark, PANEL_SET, name, root)
-        if previous is not None:
-            incoming = previous.select(*df.columns).withColumn("__seq", F.lit(None).cast(incoming.schema["__seq"].dataType)).unionByName(incoming)
-        keyed = incoming.withColumn("__key", F.struct("country_code", "year"))
-        merged[name] = latest_per_key(keyed, "__key", "__seq").drop("__key", "__seq")
-    run = publish_set(spark, PANEL_SET, merged, root)
-    f = read_published(spark, PANEL_SET, "forest_area", root, run_id=run)
-    lnd = read_published(spark, PANEL_SET, "land_area", root, run_id=run)
-    return f.join(
-        lnd.withColumnRenamed("country_name", "land_country_name"), ["country_code", "year"], "full"
-    ).select(
-        "country_code",
-        F.coalesce("country_name", "land_country_name").alias("country_name"),
-        "year",
-        panel.FOREST,
-        panel.LAND_MI,
+    place, merged = state_of(PANEL_SET, base_dir), {}
+    for panel_name, revisions in names.items():
+        keyed = tables.read_table(spark, base_dir, revisions).withColumn("__key", F.struct("country_code", "year"))
+        earlier = read_published(spark, place, panel_name, root)
+        if earlier is not None:
+            earlier = earlier.withColumn("__key", F.struct("country_code", "year"))
+        merged[panel_name] = upsert_latest(earlier, keyed, "__key", "revision_id").drop("__key")
+    others = {name: read_published(spark, place, name, root) for name in PANELS if name not in names}
+    run = publish_set(spark, place, {**merged, **{name: table for name, table in others.items() if table is not None}}, root)
+    return {name: read_published(spark, place, name, root, run_id=run) for name in names}
+
+
+def forest_panel_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The forest and land panels with all revisions merged in: one row per code and year that either has."""
+    merged = merge_revisions(spark, base_dir, PANELS, root)
+    forest, land = merged["forest_area"], merged["land_area"].withColumnRenamed("country_name", "land_country_name")
+    both = forest.join(land, ["country_code", "year"], "full")
+    return both.select("country_code", F.coalesce("country_name", "land_country_name").alias("country_name"), "year", panel.FOREST, panel.LAND_MI)
+
+
+def forest_panel_fill(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Every territory's forest area in every year of the panel, reported or derived from the nearest reports."""
+    forest = merge_revisions(spark, base_dir, {"forest_area": PANELS["forest_area"]}, root)["forest_area"]
+    run = publish_set(spark, FILLED_SET, {"forest_area": complete_series(forest, "country_code", "year", panel.FOREST)}, root)
+    return read_published(spark, FILLED_SET, "forest_area", root, run_id=run)
+
+
+def forest_change_by_period(
+    spark: SparkSession, base_dir: str, periods: Sequence[tuple[int, int]] = ((1990, 2000), (2000, 2010), (2010, 2020)), root: str | None = None
+) -> DataFrame:
+    """Forest change per region over any periods, overlapping ones too: net change, gross loss and gain, yearly rate."""
+    filled = forest_panel_fill(spark, base_dir, root).where(F.col(panel.FOREST).isNotNull())
+    regions = tables.regions(spark, base_dir).where(F.col("region") != presets.WORLD_REGION).select("country_code", "region")
+    changes = change_by_period(filled.join(regions, "country_code"), "region", "country_code", "year", panel.FOREST, periods)
+    return changes.select(
+        "region",
+        "start_year",
+        "end_year",
+        F.col("start_value").alias("start_sqkm"),
+        F.col("end_value").alias("end_sqkm"),
+        F.col("net_change").alias("net_change_sqkm"),
+        F.col("gross_loss").alias("gross_loss_sqkm"),
+        F.col("gross_gain").alias("gross_gain_sqkm"),
+        "annual_change_percent",
     )
 
 

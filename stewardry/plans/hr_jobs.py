@@ -9,10 +9,9 @@ committed set (see :mod:`stewardry.sources.publish`) and return what they publis
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from stewardry.functions.text import strip_honorific, strip_suffix
 from stewardry.operators import clean, load, profile, validate
 from stewardry.operators.latest import latest_per_key, upsert_latest
 from stewardry.sources import tables
-from stewardry.sources.publish import materialize, publish_set, read_published, run_manifest
+from stewardry.sources.publish import materialize, publish_set, read_published, run_manifest, state_of
 
 log = logging.getLogger(__name__)
 
@@ -309,7 +308,7 @@ def hr_clean_upsert(
     tables are committed as one set.
     """
     as_of = resolve_as_of(spark, as_of)
-    state = f"{UPSERT_SET}-{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    state = state_of(UPSERT_SET, base_dir)
     columns = load.CLEAN_COLUMNS + ["extracted_at"]
     place = F.struct(*(F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "row_index")))
     staged = clean.stage_employees(_raw(spark, base_dir).select("*", place.alias("stored_at")), as_of)
@@ -347,70 +346,72 @@ def hr_raw_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -
 
 @dataclass
 class EmployeeLoad:
-    """Every intermediate of one employee load, each computed once."""
+    """The intermediates of one employee load; every table it publishes is a projection of them.
+
+    ``accepted_unchecked`` and the dimensions are stored tables. The dimensions are missing from loads
+    that only need accepted rows.
+    """
 
-    staged: DataFrame
     rejected: DataFrame
     accepted_unchecked: DataFrame
-    accepted: DataFrame
-    department: DataFrame
-    location: DataFrame
-    employee: DataFrame
-    fact: DataFrame
+    department: DataFrame | None = None
+    location: DataFrame | None = None
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        """The numbered quarantine table, built only by jobs that publish or check it.
+        """The numbered quarantine table, built only by jobs that publish or check it."""
+        return load.number_quarantine(self.rejected)
 
-        Numbering costs a count and a sample pass before the write; excluding rejected ids
-        does not need it, so jobs that only read accepted rows never pay for it. The passes
-        read the checkpointed rejected rows, a small share of the input, not the raw table.
-        """
-        return materialize(load.number_quarantine(self.rejected))
+    @cached_property
+    def accepted(self) -> DataFrame:
+        return self.accepted_unchecked.withColumns({c: checked_smallint(F.col(c), c) for c in ("year", "age")})
+
+    @cached_property
+    def employee(self) -> DataFrame:
+        return load.build_entity_dimension(self.accepted)
+
+    def placed(self, rows: DataFrame | None = None) -> DataFrame:
+        """Accepted rows with the ids of their dimensions."""
+        return load.attach_dimension_ids(self.accepted if rows is None else rows, self.department, self.location)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.placed().where(load.in_star()).select(*load.FACT_COLUMNS)
 
     def star_rows(self) -> DataFrame:
-        return load.star_rows(self.accepted, self.department, self.location)
+        """The fact joined back to its dimensions."""
+        return self.placed().where(load.in_star()).select(*load.STAR_COLUMNS)
 
     def clean_report(self) -> DataFrame:
         return load.check_contract(self.accepted_unchecked, load.CLEAN_CONTRACT)
 
-    def _keyed_report(self, with_clean: bool) -> DataFrame:
-        # Clean table, employee dimension and fact are row-for-row views of the accepted rows
-        # with their dimension ids: fact rows are those both ids matched, as the inner joins
-        # keep. One grouped pass by employee_id checks all three.
-        frame = load.attach_dimension_ids(self.accepted_unchecked, self.department, self.location, "left")
-        views = [
-            load.KeyedView(load.EMPLOYEE_CONTRACT),
-            load.KeyedView(
-                load.FACT_CONTRACT,
-                rows=F.col("department_id").isNotNull() & F.col("location_id").isNotNull(),
-                columns={"hire_year": F.col("year")},
-            ),
-        ]
+    def star_report(self, with_clean: bool = False, with_quarantine: bool = True) -> DataFrame:
+        """Contract violations of the star, and of the clean table and the quarantine if asked for.
+
+        Clean table, employee dimension and fact are row-for-row views of the accepted rows with their
+        ids, so one grouped pass by employee id checks all three.
+        """
+        views = [load.KeyedView(load.EMPLOYEE_CONTRACT), load.KeyedView(load.FACT_CONTRACT, rows=load.in_star())]
         if with_clean:
             views.insert(0, load.KeyedView(load.CLEAN_CONTRACT))
-        return load.check_contracts_by_key(frame, views)
-
-    def _dimension_reports(self) -> list[DataFrame]:
-        return [
-            load.check_contract(self.quarantine, load.QUARANTINE_CONTRACT),
+        parts = [
+            load.check_contracts_by_key(self.placed(self.accepted_unchecked), views),
             load.check_contract(self.department, load.DEPARTMENT_CONTRACT),
             load.check_contract(self.location, load.LOCATION_CONTRACT),
         ]
-
-    def star_report(self) -> DataFrame:
-        return _union([*self._dimension_reports(), self._keyed_report(with_clean=False)])
-
-    def all_reports(self) -> DataFrame:
-        """Clean and star contracts together, so one action runs every check."""
-        return _union([*self._dimension_reports(), self._keyed_report(with_clean=True)])
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if with_quarantine:
+            parts.insert(0, load.check_contract(self.quarantine, load.QUARANTINE_CONTRACT))
+        return reduce(DataFrame.unionByName, parts)
+
+    def star_tables(self) -> dict[str, DataFrame]:
+        """The tables that are published together, or not at all."""
+        return {
+            "clean": self.accepted.select(*load.CLEAN_COLUMNS),
+            "department": self.department,
+            "location": self.location,
+            "employee": self.employee,
+            "employee_snapshot": self.fact,
+        }
 
 
 def plan_employee_load(spark: SparkSession, base_dir: str, as_of: str | None = None, dims: bool = True) -> EmployeeLoad:
@@ -419,28 +420,17 @@ def plan_employee_load(spark: SparkSession, base_dir: str, as_of: str | None = N
     Staging is one narrow projection of the raw scan, so it is recomputed by its two consumers
     (the quarantine rules read only a few columns) rather than written out as a full copy of
     the raw table. The rejected rows and the accepted rows feed several outputs each, so they
-    are cut into the checkpoint folder once instead of being recomputed per consumer:
-    acceptance excludes the rejected ids, and the numbered quarantine table is built from the
-    rejected rows on first use.
+    are cut into the checkpoint folder once instead of being recomputed per consumer.
     """
     as_of = resolve_as_of(spark, as_of)
     staged = clean.stage_employees(_raw(spark, base_dir), as_of)
     rejected = materialize(load.rejected_rows(staged, as_of))
-    unchecked = materialize(load.exclude_quarantined(staged, rejected).select(*load.CLEAN_COLUMNS))
-    accepted = unchecked.withColumns(
-        {
-            "year": checked_smallint(F.col("year"), "year"),
-            "age": checked_smallint(F.col("age"), "age"),
-        }
+    accepted = materialize(load.exclude_quarantined(staged, rejected).select(*load.CLEAN_COLUMNS))
+    if not dims:
+        return EmployeeLoad(rejected, accepted)
+    return EmployeeLoad(
+        rejected, accepted, materialize(load.build_department_dimension(accepted)), materialize(load.build_location_dimension(accepted))
     )
-    if dims:
-        department = materialize(load.build_department_dimension(accepted))
-        location = materialize(load.build_location_dimension(accepted))
-    else:
-        department = location = None
-    employee = load.build_entity_dimension(accepted)
-    fact = load.build_fact(accepted, department, location) if dims else None
-    return EmployeeLoad(staged, rejected, unchecked, accepted, department, location, employee, fact)
 
 
 def hr_quarantine_load(spark: SparkSession, base_dir: str, as_of: str | None = None, root: str | None = None) -> DataFrame:
@@ -486,7 +476,8 @@ def hr_load_reconciliation(spark: SparkSession, base_dir: str, as_of: str | None
     """Every raw row accounted for: quarantined, accepted, or excluded with a quarantined twin.
 
     One count per id, combined before the shuffle, tells all of it: an id with a rejected row is
-    quarantined, and a NULL id never is.
+    quarantined, and a NULL id never is. A rejected row without an id is therefore accepted as well;
+    ``null_id_quarantined`` tells how many rows count twice for that reason.
     """
     staged = clean.stage_employees(_raw(spark, base_dir), resolve_as_of(spark, as_of))
     per_id = staged.groupBy("employee_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(load.rejected()).alias("bad"))
@@ -497,6 +488,7 @@ def hr_load_reconciliation(spark: SparkSession, base_dir: str, as_of: str | None
         "quarantined_rows": bad,
         "accepted_rows": F.when(~excluded, rows),
         "excluded_valid_rows": F.when(excluded, rows - bad),
+        "null_id_quarantined": F.when(no_id, bad),
         "null_id_accepted": F.when(no_id, rows),
         "repeated_accepted_ids": F.when(~excluded & ~no_id & (rows > 1), 1),
     }
@@ -533,22 +525,10 @@ def star_schema_contract_check(spark: SparkSession, base_dir: str, as_of: str |
 
 def publish_employee_star(plan: EmployeeLoad, root: str | None = None) -> str:
     """Publish quarantine always, and the clean table with the star only if every contract holds."""
-    spark = plan.staged.sparkSession
-    broken = _log_report(plan.all_reports(), "load")
-    ok = not [r for r in broken if r["table_name"] != "quarantine"]
-    return publish_set(
-        spark,
-        STAR_SET,
-        {
-            "quarantine": plan.quarantine,
-            "clean": plan.accepted if ok else None,
-            "department": plan.department if ok else None,
-            "location": plan.location if ok else None,
-            "employee": plan.employee if ok else None,
-            "employee_snapshot": plan.fact if ok else None,
-        },
-        root,
-    )
+    broken = _log_report(plan.star_report(with_clean=True), "load")
+    held = all(r["table_name"] == "quarantine" for r in broken)
+    tables_ = {name: table if held else None for name, table in plan.star_tables().items()}
+    return publish_set(plan.rejected.sparkSession, STAR_SET, {"quarantine": plan.quarantine, **tables_}, root)
 
 
 def hr_star_schema_load(spark: SparkSession, base_dir: str, as_of: str | None = None, root: str | None = None) -> DataFrame:

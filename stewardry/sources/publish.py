@@ -10,6 +10,7 @@ replaces. Old runs stay until an operator's retention job removes them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -41,6 +42,11 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/stewardry"
 
 
+def state_of(set_name: str, source: str) -> str:
+    """Name of the set that keeps what was merged from one source folder, so that sources don't mix."""
+    return f"{set_name}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder; set under the output root only when unset."""
     sc = spark.sparkContext
@@ -135,6 +141,22 @@ def run_manifest(spark: SparkSession, set_name: str, run_id: str, root: str | No
     return spark.read.schema(_COMMIT_SCHEMA).parquet(path)
 
 
+class PinnedSet:
+    """A reader of one committed run of a set: all its tables belong together, whatever is published later."""
+
+    def __init__(self, spark: SparkSession, set_name: str, root: str | None = None, run_id: str | None = None):
+        self.run_id = run_id or latest_run(spark, set_name, root)
+        if self.run_id is None:
+            raise LookupError(f"nothing is published as {set_name!r}")
+        self.spark, self.set_name, self.root = spark, set_name, root
+
+    def table(self, name: str) -> DataFrame:
+        found = read_published(self.spark, self.set_name, name, self.root, self.run_id)
+        if found is None:
+            raise LookupError(f"run {self.run_id} of {self.set_name!r} holds no table {name!r}")
+        return found
+
+
 def read_published(
     spark: SparkSession, set_name: str, table: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame | None:

@@ -58,11 +58,16 @@ REGIONS = T.StructType(
     ]
 )
 
+FOREST_REVISIONS = T.StructType([T.StructField("revision_id", T.LongType()), *FOREST_AREA.fields])
+LAND_REVISIONS = T.StructType([T.StructField("revision_id", T.LongType()), *LAND_AREA.fields])
+
 DECLARED = {
     "hr_raw": HR_RAW,
     "forest_area": FOREST_AREA,
     "land_area": LAND_AREA,
     "regions": REGIONS,
+    "forest_revisions": FOREST_REVISIONS,
+    "land_revisions": LAND_REVISIONS,
 }
 
 # Stored types each declared type can take without losing values.
