@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.llm import spans
-from stewardry.llm.links import components, sharing_a_key
+from stewardry.operators.links import components, sharing_a_key
 from stewardry.llm.rows import column, pack, unpack
 from stewardry.sources.publish import materialize
 
