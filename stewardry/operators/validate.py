@@ -20,20 +20,16 @@ def find_missing(df: DataFrame, col: str) -> DataFrame:
 
 
 def find_duplicate_keys(df: DataFrame, key: str = "employee_id", out: str = "occurrences") -> DataFrame:
-    """Key groups seen on more than one row, with their row counts.
+    """Keys that occur more than once, with how often.
 
-    Keys are grouped case-insensitively ignoring trailing spaces and labelled by their smallest
-    spelling; NULL keys form one group. Exact keys are counted first, in a hash aggregate, so a
-    hot key (the placeholder id) costs one row per partition, not one row per occurrence.
+    Keys compare case-insensitively ignoring trailing spaces and are labelled by their smallest spelling;
+    NULL keys form one group. Nearly all keys are unique, so they are only counted, which needs no sort,
+    and spellings are looked up for the repeated ones alone.
     """
-    return (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .groupBy(fold_key(key).alias("__k"))
-        .agg(F.min(key).alias(key), F.sum("__rows").alias(out))
-        .where(F.col(out) > 1)
-        .select(key, out)
-    )
+    folded = df.select(key, fold_key(key).alias("__k"))
+    repeated = materialize(folded.groupBy("__k").agg(F.count(F.lit(1)).alias(out)).where(F.col(out) > 1))
+    labels = folded.join(repeated.select("__k"), "__k").groupBy("__k").agg(F.min(key).alias(key))
+    return repeated.join(labels, "__k", "left").select(key, out)
 
 
 def find_future_dates(

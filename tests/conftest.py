@@ -34,3 +34,9 @@ def spark(tmp_path_factory):
 def out_dir(tmp_path):
     """A fresh output root for one test."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def small():
+    """The smallest folder of sample tables."""
+    return f"{data_root()}/sf0.001"
