@@ -166,6 +166,21 @@ def test_neighbours_of_long_vectors_are_hardly_missed(spark):
     assert len(found & nearest) >= 0.98 * len(nearest)
 
 
+def test_neighbours_rank_by_cosine_and_id(spark):
+    # Small enough that each query is compared with all; copies, opposite and useless vectors among them.
+    rng = np.random.default_rng(3)
+    vectors = [[float(x) for x in rng.integers(-2, 3, 3)] for _ in range(40)] + [None, [math.inf, 0.0, 0.0]]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<float>")
+    found = find_neighbours(frame, frame.where("vec_id % 5 = 0"), k=50)
+    want = set()
+    good = {i: np.array(v) / np.linalg.norm(v) for i, v in enumerate(vectors) if v and any(v) and math.isfinite(sum(v))}
+    for q in (i for i in good if i % 5 == 0):
+        others = sorted((-round(float(good[q] @ v), 9) + 0.0, i) for i, v in good.items() if i != q)
+        want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(others, 1)}
+    assert {(r["query_id"], r["rank"], r["id"], round(r["score"], 9)) for r in found.collect()} == want
+    assert find_neighbours(frame.limit(0), frame).collect() == find_neighbours(frame, frame.limit(0)).collect() == []
+
+
 def test_neighbours_compare_blocks_of_bounded_size(spark, monkeypatch):
     # All vectors point the same way, so that every query looks into the one bucket they share.
     frame = spark.createDataFrame([(i, [1.0 + i % 7, 0.0, 0.0, 0.0]) for i in range(900)], "vec_id bigint, embedding array<double>")
