@@ -25,33 +25,53 @@ _STATE = "struct<n_words:bigint,n_hit:bigint,starts:array<int>,ends:array<int>,i
 
 
 class Ngrams:
-    """The word windows of benchmark items by width and hash, with the items they come from."""
+    """The word windows of benchmark items: sorted hashes by width, and the words they stand for.
 
-    def __init__(self, items: list[tuple[str, str]], width: int):
-        self.known: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
+    It takes about 30 bytes for each word of the items.
+    """
+
+    def __init__(self, items: list[tuple[str | None, str]], width: int):
+        self.names = [name for name, _ in items]
+        pieces, lengths, found, before = [], [np.zeros(0, np.int64)], defaultdict(list), 0
         for texts in spans.text_slices(pa.array([text for _, text in items], pa.string())):
             data = spans.LOWER[texts.data]
             words = spans.find_words(texts, data, spans.LETTER_WORD)
-            hashes = spans.hash_spans(data, words.starts, words.ends)
-            for k, (a, b) in enumerate(zip(words.first, words.first[1:])):
-                own = min(width, b - a)
-                for i, h in enumerate(spans.window_hashes(hashes[a:b], own).tolist() if own else []):
-                    text = joined(data, words, a + i, own)
-                    self.known[own][h][text].add(items[texts.first_row + k][0])
-        self.hashes = {own: np.sort(np.fromiter(table, np.uint64, len(table))) for own, table in self.known.items()}
-        self.known = {own: {h: dict(x) for h, x in table.items()} for own, table in self.known.items()}
-
-    def found(self, data: np.ndarray, words: spans.Words) -> Iterator[tuple[int, int, int, set[str]]]:
-        """(document, first word, width, items) of every window that is also in the benchmark."""
+            hashes, counts = spans.hash_spans(data, words.starts, words.ends), np.diff(words.first)
+            for own in {width, *counts[(counts > 0) & (counts < width)].tolist()}:
+                at, item = spans.windows_of(words.first, own)
+                whole = (counts[item] == own) | (own == width)  # shorter windows are whole items
+                at, item = at[whole], item[whole]
+                found[own].append((spans.window_hashes(hashes, own)[at], at + before, item + texts.first_row))
+            pieces.append(joined(data, words, 0, len(words.starts)))
+            lengths.append(words.ends - words.starts + 1)
+            before += len(words.starts)
+        self.text = b" ".join(piece for piece in pieces if piece)
+        self.starts = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+        self.windows = {}
+        for own, parts in found.items():
+            known, at, item = map(np.concatenate, zip(*parts))
+            order = np.lexsort((item, known))
+            known, at, item = known[order], at[order], item[order]
+            new = np.ones(len(known), dtype=bool)
+            new[1:] = (known[1:] != known[:-1]) | (item[1:] != item[:-1])
+            if len(known):
+                self.windows[own] = known[new], at[new].astype(np.int32), item[new].astype(np.int32)
+
+    def found(self, data: np.ndarray, words: spans.Words) -> Iterator[tuple[int, int, int, set[str | None]]]:
+        """(document, first word, width, items) of every window that is also in the benchmark, word by word."""
         hashes = spans.hash_spans(data, words.starts, words.ends)
-        for width, known in self.hashes.items():
+        for width, (known, word, item) in self.windows.items():
             at, document = spans.windows_of(words.first, width)
             own = spans.window_hashes(hashes, width)[at]
-            slot = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            for k in np.flatnonzero(known[slot] == own).tolist():
-                items = self.known[width][int(own[k])].get(joined(data, words, at[k], width))
-                if items:
-                    yield document[k], at[k], width, items
+            slot = np.searchsorted(known, own)
+            for k in np.flatnonzero(known[np.minimum(slot, len(known) - 1)] == own).tolist():
+                text, names, i = joined(data, words, at[k], width), set(), slot[k]
+                while i < len(known) and known[i] == own[k]:
+                    if self.text[self.starts[word[i]] : self.starts[word[i] + width] - 1] == text:
+                        names.add(self.names[item[i]])
+                    i += 1
+                if names:
+                    yield document[k], at[k], width, names
 
 
 def joined(data: np.ndarray, words: spans.Words, at: int, width: int) -> bytes:
@@ -84,7 +104,7 @@ def _scan(docs: DataFrame, ngrams: Ngrams, state: str | None) -> DataFrame:
                     at, width = np.array(hits[k]).T
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], spans.covered(at, at + width, n), [0]]).astype(np.int8)))
                     starts, ends = edges[::2], edges[1::2]
-                    out.append((n, int((ends - starts).sum()), starts.tolist(), ends.tolist(), sorted(items[k])))
+                    out.append((n, int((ends - starts).sum()), starts.tolist(), ends.tolist(), sorted(items[k], key=lambda name: (name is None, name))))
             yield pa.StructArray.from_arrays(
                 [pa.array([r[i] for r in out], kind) for i, (_, kind) in enumerate(_FIELDS)], names=[name for name, _ in _FIELDS]
             )
@@ -130,11 +150,12 @@ def find_benchmark(
     "spans" the shared words are cut from the text; with "documents" contaminated rows go.
 
     At most about ``most_bytes`` of benchmark text are broadcast at once; more takes several passes.
-    Null texts have no words, and items without words or id match nothing.
+    Null texts have no words, and items without words match nothing. Items without an id appear as one null
+    at the end of ``items``.
     """
     if remove not in (None, "spans", "documents"):
         raise ValueError(f"remove must be None, 'spans' or 'documents', not {remove!r}")
-    items = benchmark.select(column(item_id_col).cast("string").alias("item"), column(item_text_col).alias("text")).dropna()
+    items = benchmark.select(column(item_id_col).cast("string").alias("item"), column(item_text_col).alias("text")).dropna(subset=["text"])
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / most_bytes))
     frame = pack(docs, text=text_col)

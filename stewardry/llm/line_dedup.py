@@ -1,10 +1,11 @@
 """Dropping lines that many documents share.
 
 Two Bloom filters hold the hashes of lines seen once and seen again. They are filled from hashes
-alone, one segment of the hash space per group; the second filter then tells which lines of each
+alone, one segment of the hash space per task; the second filter then tells which lines of each
 document may be repeats. Only those are shuffled again, to be counted exactly and to choose the
-document that keeps the line. The filters have a fixed size: over a corpus that overfills them,
-more unique lines are counted in vain, and the result stays the same.
+document that keeps the line. Segments and filters follow the size of the corpus, the filters up to a
+bound: over a corpus that overfills them, more unique lines are counted in vain, and the result stays
+the same.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.llm import spans
+from stewardry.llm.rows import pack, parts_for, text_bytes, unpack
 from stewardry.sources.publish import materialize
 
-SEGMENTS = 64
 _PROBES = 4
+#: Bytes of text for each byte of a filter; most lines are several times longer.
+_TEXT_FOR_BYTE = 32
 
 
 class BloomFilter:
@@ -71,9 +74,14 @@ def _keys(texts: spans.Texts, min_chars: int) -> tuple[np.ndarray, np.ndarray, n
     return line, spans.hash_spans(data, starts, ends), spans.hash_spans(data, starts, ends, seed=1)
 
 
-def _repeat_filter(docs: DataFrame, text_col: str, min_chars: int, filter_bytes: int) -> list[bytes]:
+def _segment(hashes: np.ndarray, segments: int) -> np.ndarray:
+    """Which of the equal ranges of the hash space each hash lies in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int32)
+
+
+def _repeat_filter(texts: DataFrame, min_chars: int, filter_bytes: int, segments: int) -> list[bytes]:
     """The filter of lines seen again, by segment of the hash space; together ``filter_bytes``."""
-    each = max(filter_bytes // SEGMENTS, 1)
+    each = max(filter_bytes // segments, 1)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,8 +98,7 @@ def _repeat_filter(docs: DataFrame, text_col: str, min_chars: int, filter_bytes:
             third = np.zeros(len(key), dtype=bool)
             third[2:] = key[2:] == key[:-2]
             key = key[~third]
-            segment = (key >> np.uint64(58)).astype(np.int32)
-            cuts = np.searchsorted(segment, np.arange(SEGMENTS + 1))
+            cuts = np.searchsorted(_segment(key, segments), np.arange(segments + 1))
             rows = [(s, key[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())],
@@ -111,10 +118,10 @@ def _repeat_filter(docs: DataFrame, text_col: str, min_chars: int, filter_bytes:
                 [pa.array([segment], pa.int32()), pa.array([again.bits.tobytes()], pa.binary())], names=["segment", "bits"]
             )
 
-    hashes = docs.select(text_col).mapInArrow(scatter, "segment int, hashes binary")
-    parts = hashes.repartition("segment").mapInArrow(fill, "segment int, bits binary").collect()
+    hashes = texts.mapInArrow(scatter, "segment int, hashes binary")
+    parts = hashes.repartitionById(segments, F.col("segment")).mapInArrow(fill, "segment int, bits binary").collect()
     found = {row["segment"]: bytes(row["bits"]) for row in parts}
-    return [found.get(s, b"") for s in range(SEGMENTS)]
+    return [found.get(s, b"") for s in range(segments)]
 
 
 def drop_shared_lines(
@@ -123,7 +130,7 @@ def drop_shared_lines(
     text_col: str = "text",
     min_chars: int = 20,
     min_docs: int = 3,
-    filter_bytes: int = 16 << 20,
+    most_filter_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Remove lines found in ``min_docs`` documents or more from all but the one with the largest id.
 
@@ -132,11 +139,13 @@ def drop_shared_lines(
     and ``n_lines`` (before) and ``n_dropped``; columns of those names are replaced.
 
     Each row counts as a document. Rows that repeat an id keep or lose a line together. A null id
-    ranks below all others. A null text is one empty line and becomes empty. ``filter_bytes`` bounds
-    what is broadcast.
+    ranks below all others. A null text is one empty line and becomes empty. ``most_filter_bytes``
+    bounds what is broadcast.
     """
-    spark = docs.sparkSession
-    filters = spark.sparkContext.broadcast(_repeat_filter(docs, text_col, min_chars, filter_bytes))
+    spark, frame = docs.sparkSession, pack(docs, id=id_col, text=text_col)
+    total = text_bytes(frame)
+    segments, filter_bytes = parts_for(spark, total), min(max(total // _TEXT_FOR_BYTE, 1 << 16), most_filter_bytes)
+    filters = spark.sparkContext.broadcast(_repeat_filter(frame.select("text"), min_chars, filter_bytes, segments))
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def suspects(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -145,7 +154,7 @@ def drop_shared_lines(
             counts, first, second = [], [], []
             for texts in spans.text_slices(column):
                 line, a, b = _keys(texts, min_chars)
-                segment = (a >> np.uint64(58)).astype(int)
+                segment = _segment(a, segments)
                 maybe = np.zeros(len(a), dtype=bool)
                 for s in np.unique(segment):
                     if again[s] is not None:
@@ -157,20 +166,16 @@ def drop_shared_lines(
                 second.append(b.view(np.int64))
             yield _lists(counts, [first, second], ["a", "b"])
 
-    ids = F.col(id_col)
-    lines = materialize(
-        docs.select(ids.alias("id"), F.explode(F.array_distinct(suspects(F.col(text_col)))).alias("key")).select(
-            "id", "key.a", "key.b"
-        )
-    )
+    lines = frame.select("id", F.explode(F.array_distinct(suspects("text"))).alias("key"))
+    lines = materialize(lines.select("id", "key.a", "key.b"))
     shared = materialize(
         lines.groupBy("a", "b").agg(F.count("*").alias("docs"), F.max("id").alias("keeper")).where(F.col("docs") >= min_docs)
     )
     losing = (
         lines.join(shared, ["a", "b"])
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
-        .groupBy(F.col("id").alias("_losing_id"))
-        .agg(F.collect_set("a").alias("_losing_keys"))
+        .groupBy(F.col("id").alias("losing_id"))
+        .agg(F.collect_set("a").alias("losing_keys"))
     )
 
     @F.arrow_udf("struct<text:string,n_lines:bigint,n_dropped:bigint>")
@@ -201,12 +206,10 @@ def drop_shared_lines(
                 names=["text", "n_lines", "n_dropped"],
             )
 
-    joined = docs.join(losing.hint("shuffle_hash"), ids.eqNullSafe(F.col("_losing_id")), "left")
-    return (
-        joined.withColumn("_losing_keys", cut(F.col(text_col), F.col("_losing_keys")))
-        .withColumns({text_col: F.col("_losing_keys.text"), **{c: F.col(f"_losing_keys.{c}") for c in ("n_lines", "n_dropped")}})
-        .drop("_losing_id", "_losing_keys")
-    )
+    joined = frame.join(losing.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("losing_id")), "left")
+    done = joined.withColumn("done", cut("text", "losing_keys"))
+    back = {id_col: F.col("id"), text_col: F.col("done.text")}
+    return unpack(done, docs.columns, back, n_lines=F.col("done.n_lines"), n_dropped=F.col("done.n_dropped"))
 
 
 def _lists(counts: list[np.ndarray], columns: list[list[np.ndarray]], names: list[str]) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stewardry.llm import spans
-from stewardry.llm.rows import column, parts_for
+from stewardry.llm.rows import column, parts_for, text_bytes
 from stewardry.operators.ordering import Key, add_order_index
 from stewardry.sources.publish import materialize
 
@@ -94,7 +94,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     first occurrence on, and each part of the hash space keeps only the first one it has met.
     """
     texts = _unique_places(docs, id_col, text_col)
-    parts = parts_for(texts, "text")
+    parts = parts_for(docs.sparkSession, text_bytes(texts))
 
     def runs_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

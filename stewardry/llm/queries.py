@@ -49,11 +49,15 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document: its quality score, and whether its label was held out from training."""
+    """Per document: its quality score, and whether its label was held out from training.
+
+    If the labels to learn from are all alike, every document scores their share of good ones.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    scored = classify_quality(docs, _table(spark, base_dir, "labels"), learn_from=~held_out)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    labels = _table(spark, base_dir, "labels").where(~held_out)
+    scored = classify_quality(_table(spark, base_dir, "documents").select("doc_id", "text"), labels)
+    score = F.coalesce("score", labels.agg(F.avg("quality")).scalar(), F.lit(0.5))
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,7 +33,10 @@ def unpack(packed: DataFrame, like: list[str], back: dict[str, Column], **added:
     return packed.select(*old, *(c.alias(name) for name, c in added.items()))
 
 
-def parts_for(docs: DataFrame, text_col: str, most_bytes: int = 64 << 20) -> int:
-    """How many parts to divide work on all texts into: at least the shuffle partitions, and few enough bytes in each."""
-    total = docs.agg(F.sum(F.octet_length(column(text_col)))).first()[0] or 0
-    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // most_bytes))
+def text_bytes(docs: DataFrame, text_col: str = "text") -> int:
+    return docs.agg(F.sum(F.octet_length(column(text_col)))).first()[0] or 0
+
+
+def parts_for(spark: SparkSession, total: int, most_bytes: int = 64 << 20) -> int:
+    """How many parts to divide work on so many bytes of text into: the shuffle partitions, or more if these were too large."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // most_bytes))

@@ -1,6 +1,7 @@
 """The corpus operators against plain Python, on rows that hold the odd cases."""
 
 import math
+import pickle
 import random
 import time
 
@@ -12,7 +13,7 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from stewardry.llm.chat import END, TEXT, TURN, escape, format_turns, read_turns, unescape
-from stewardry.llm.decontaminate import find_benchmark
+from stewardry.llm.decontaminate import Ngrams, find_benchmark
 from stewardry.llm.line_dedup import drop_shared_lines
 from stewardry.operators.links import components
 from stewardry.llm.mixing import mix_sources
@@ -20,7 +21,7 @@ from stewardry.llm.near_duplicates import drop_near_duplicates, group_near_dupli
 from stewardry.llm.neighbours import find_neighbours
 from stewardry.llm.passages import drop_repeated_passages
 from stewardry.llm.quality import classify_quality
-from stewardry.llm.queries import chat_digests, source_mix
+from stewardry.llm.queries import chat_digests, quality_scores, source_mix
 from stewardry.llm.secrets import KINDS, assigned_literals, find_secrets, secret_spans
 
 SCHEMA = "doc_id bigint, text string, source string, n_words string"
@@ -55,6 +56,14 @@ def test_shared_lines(docs):
     assert {r["doc_id"]: (r["n_lines"], r["n_dropped"], plain.sha(r["text"] or "")) for r in rows} == plain.shared_lines(DOCS)
 
 
+def test_shared_lines_beside_columns_of_any_name(spark):
+    line = "A line that three documents share"
+    frame = spark.createDataFrame([(i, line, 1, 2, 3) for i in range(3)], "`doc.id` bigint, `body text` string, losing_keys int, text int, id int")
+    found = drop_shared_lines(frame, id_col="doc.id", text_col="body text")
+    assert found.columns == [*frame.columns, "n_lines", "n_dropped"]
+    assert sorted(map(tuple, found.collect())) == [(0, "", 1, 2, 3, 1, 1), (1, "", 1, 2, 3, 1, 1), (2, line, 1, 2, 3, 1, 0)]
+
+
 def test_repeated_passages(docs):
     rows = drop_repeated_passages(docs).collect()
     assert {r["id"]: (r["n_words"], r["n_removed"], plain.sha(r["text"])) for r in rows} == plain.repeated_passages(DOCS)
@@ -70,12 +79,25 @@ def test_repeated_passages_of_rows_that_share_an_id_or_have_none(spark):
 
 @pytest.mark.parametrize("most_bytes", [1 << 20, 200])
 def test_benchmark_in_one_pass_or_several(spark, docs, most_bytes):
-    items = [(1, DOCS[7][1]), (2, "ONE, two"), (3, None), (4, ""), (None, "one"), (5, " ".join(DOCS[8][1].split()[3:20]))]
+    items = [(1, DOCS[7][1]), (2, "ONE, two"), (3, None), (4, ""), (5, " ".join(DOCS[8][1].split()[3:20]))]
     found = find_benchmark(docs, spark.createDataFrame(items, "item_id bigint, text string"), most_bytes=most_bytes).collect()
-    want = plain.contamination(DOCS, [x for x in items if x[0]])
+    want = plain.contamination(DOCS, items)
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], len(r["items"]), plain.sha(",".join(r["items"])), r["contaminated"]) for r in found} == want
 
 
+def test_benchmark_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "the old mill stood here"), (2, "a mill")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(None, "Old mill"), (7, "stood"), (None, "here")], "item_id bigint, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["items"], r["contaminated"]) for r in find_benchmark(docs, items).collect()}
+    assert found == {1: (4, ["7", None], True), 2: (0, [], False)}
+
+
+def test_benchmark_windows_take_little_memory():
+    rng = random.Random(1)
+    items = [(str(i), " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(200))) for i in range(2000)]
+    assert len(pickle.dumps(Ngrams(items, 10))) < 6 * sum(len(text) for _, text in items)
+
+
 @pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
 def test_near_duplicates(docs, width, percent):
     rows = group_near_duplicates(docs, width=width, percent=percent).collect()
@@ -133,6 +155,13 @@ def test_quality_of_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in scored)
 
 
+@pytest.mark.parametrize("labels,score", [([(1, 1), (3, 1)], 1.0), ([(1, 0)], 0.0), ([], 0.5)])
+def test_scores_without_labels_to_tell_apart(spark, tmp_path, labels, score):
+    spark.createDataFrame([(1, "a quiet river"), (2, None)], "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert {(r["score"], r["predicted"]) for r in quality_scores(spark, str(tmp_path)).collect()} == {(score, int(score >= 0.7))}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(77, 1), (78, 0)], [(1, 0), (2, 0)]])
 def test_all_documents_stay_without_labels_to_learn_from(spark, tmp_path, labels):
     docs = spark.createDataFrame([(i, f"a quiet river runs past mill {i}") for i in range(5)], "doc_id bigint, text string")
