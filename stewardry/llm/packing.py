@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator, Mapping
 from functools import cache
@@ -29,6 +30,7 @@ from stewardry.sources.publish import materialize
 
 _CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
 _MARKS = ".,;:!?"
+_PIECE = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
 #: About how many chunks of text a Python worker remembers the ids of, and the length up to which it does.
 _REMEMBERED, _SHORT = 1 << 19, 48
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -36,12 +38,16 @@ _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTES = {b: 0x100 + k for k, b in enumerate(sorted(set(range(0x100)) - _VISIBLE))}
 
 
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Ids of texts as bytes, four for each.
 
     If the tokenizer never joins characters across white space, as those with word ends, chunks between
-    white space are encoded once and remembered. If it also parts letters from marks and ignores case, the
-    words among them go straight to its model. Both are tried out first.
+    white space are encoded once and remembered. If it also ignores case and parts letters, single digits and
+    marks, these go straight to its model. Both are tried out first.
     """
 
     def __init__(self, path: str):
@@ -49,18 +55,19 @@ class Encoder:
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.by_chunk = self._encode(["one\n two"])[0] == b"".join(self._encode(["one", "two"]))
-        probe = "Mill, río?! straße: x."
-        self.by_word = self.by_chunk and self._encode([probe])[0] == b"".join(map(self._word, ["mill", ",", "río", "?!", "straße", ":", "x", "."]))
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe, words = "Mill, río?! straße: R2d22#$x_.", ["mill", ",", "río", "?!", "straße", ":", "r", "2", "d", "2", "2", "#$", "x", "_."]
+        self.by_word = self.by_chunk and self._encode([probe])[0] == b"".join(map(self._word, words))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [_pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word(self, word: str) -> bytes:
         """Ids of lower-case letters, or of marks."""
         ids = self.known.get(word)
         if ids is None:
             shown = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
-            ids = np.array([token.id for token in self.model.tokenize(shown)], "<u4").tobytes()
+            ids = _pack([token.id for token in self.model.tokenize(shown)])
             self._remember(word, ids)
         return ids
 
@@ -74,11 +81,13 @@ class Encoder:
         own, rest = {}, []
         for chunk in chunks:
             word = chunk.rstrip(_MARKS)
-            # Beyond ASCII, other rules for capitals and composed letters may hold.
-            lower = word.lower() if word.isascii() else word
-            if self.by_word and word.isalpha() and len(word) <= _SHORT and lower == word.lower() and unicodedata.is_normalized("NFC", word):
-                own[chunk] = self._word(lower) + (self._word(chunk[len(word) :]) if len(word) < len(chunk) else b"")
-            else:
+            if not self.by_word or len(chunk) > _SHORT or "'" in chunk:  # apostrophes may belong to a word's end
+                rest.append(chunk)
+            elif chunk.isascii():
+                own[chunk] = b"".join(map(self._word, _PIECE.findall(chunk.lower())))
+            elif word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+                own[chunk] = self._word(word) + (self._word(chunk[len(word) :]) if len(word) < len(chunk) else b"")
+            else:  # beyond ASCII, other rules for capitals and composed letters may hold
                 rest.append(chunk)
         own.update(zip(rest, self._encode(rest)))
         for chunk, ids in own.items():
@@ -86,7 +95,7 @@ class Encoder:
         return own
 
     def encode(self, text: str) -> bytes:
-        if not self.by_chunk:
+        if not self.by_chunk or any(token in text for token in self.special):
             return self._encode([text])[0]
         chunks = _CHUNK.findall(text)
         found = list(map(self.known.get, chunks))

@@ -43,9 +43,11 @@ _ELEMENT = re.compile(r"<([A-Za-z][\w:.-]*+)(?:\s[^<>]*+)?>\s*+([^<\s]++)\s*+</"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 #: How strongly a name marks a secret, from 0 to 1, if it holds this anywhere.
-SENSITIVE_PARTS = {"password": 1.0, "passwd": 1.0, "secret": 1.0, "apikey": 1.0, "credential": 0.9}
+SENSITIVE_PARTS = {"password": 1.0, "passwd": 1.0, "secret": 1.0, "apikey": 1.0, "api_key": 1.0, "api-key": 1.0, "credential": 0.9}
 #: The same for whole words of a name, as in ``auth_header`` or ``authHeader``.
 SENSITIVE_WORDS = {"pwd": 0.9, "pass": 0.9, "token": 0.9, "tokens": 0.9, "private": 0.7, "auth": 0.6, "key": 0.5}
+#: Texts without any of these hold no sensitive name, so their assignments needn't be read.
+_HINT = re.compile("|".join(sorted({*SENSITIVE_PARTS, *SENSITIVE_WORDS})), re.IGNORECASE)
 
 Span = tuple[int, int]
 
@@ -197,9 +199,9 @@ def _plain(name: str) -> str:
 
 
 def name_score(name: str) -> float:
-    plain = re.sub(r"[^a-z]", "", name.lower())
+    lower = name.lower()
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    return max([s for part, s in SENSITIVE_PARTS.items() if part in plain] + [SENSITIVE_WORDS.get(word, 0.0) for word in words], default=0.0)
+    return max([s for part, s in SENSITIVE_PARTS.items() if part in lower] + [SENSITIVE_WORDS.get(word, 0.0) for word in words], default=0.0)
 
 
 def literal_score(literal: str) -> float:
@@ -212,7 +214,7 @@ def literal_score(literal: str) -> float:
 
 def assigned_literals(text: str, threshold: float = 0.45) -> list[Span]:
     """Spans of literals that reach a sensitive name; joined strings count from the first to the last one."""
-    return Assignments(text).found(threshold)
+    return Assignments(text).found(threshold) if _HINT.search(text) else []
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:

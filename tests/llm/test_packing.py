@@ -32,7 +32,7 @@ def test_many_lengths_leave_little_room():
 def _rows():
     """Made-up documents: null, empty, repeated, without an id, without white space, in several scripts, and very long."""
     rng = random.Random(4)
-    words = ["mill", "River's", "It'll", "ÉTÉ", "straße", "日本語", "x1y22", "!!?", "é", " ", "\x1c", "ΣΑΣ", "12345"]
+    words = ["mill", "River's", "It'll", "ÉTÉ", "straße", "日本語", "x1y22", "!!?", "é", " ", "\x1c", "ΣΑΣ", "12345", "a_b-3.5%", "<|endoftext|>", "rock'n'roll", "x@y.z"]
     texts = [None, "", " \n\t", "a" * 3000, " ".join(rng.choice(words) for _ in range(6000))]
     texts += [rng.choice([" ", "\n", "  "]).join(rng.choice(words) for _ in range(rng.randrange(60))) for _ in range(300)]
     return [*enumerate(texts), (7, "again"), (7, "again"), (None, "no id"), (None, None)]
