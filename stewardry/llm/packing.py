@@ -28,6 +28,8 @@ from tokenizers import Tokenizer
 from stewardry.llm.rows import column
 from stewardry.sources.publish import materialize
 
+#: Control characters that Python takes for white space and tokenizers don't.
+_SEPARATORS = re.compile(r"[\x1C-\x1F]")
 _CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
 _MARKS = ".,;:!?"
 _PIECE = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
@@ -54,7 +56,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-        self.by_chunk = self._encode(["one\n two"])[0] == b"".join(self._encode(["one", "two"]))
+        self.by_chunk = self._encode(["one\n two\xa0three\u3000four\x85five"])[0] == b"".join(self._encode(["one", "two", "three", "four", "five"]))
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe, words = "Mill, río?! straße: R2d22#$x_.", ["mill", ",", "río", "?!", "straße", ":", "r", "2", "d", "2", "2", "#$", "x", "_."]
         self.by_word = self.by_chunk and self._encode([probe])[0] == b"".join(map(self._word, words))
@@ -67,37 +69,34 @@ class Encoder:
         ids = self.known.get(word)
         if ids is None:
             shown = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
-            ids = _pack([token.id for token in self.model.tokenize(shown)])
-            self._remember(word, ids)
+            ids = self.known[word] = _pack([token.id for token in self.model.tokenize(shown)])
         return ids
 
-    def _remember(self, chunk: str, ids: bytes) -> None:
+    def _learn(self, chunks: set[str]) -> dict[str, bytes]:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        if len(chunk) <= _SHORT:
-            self.known[chunk] = ids
-
-    def _learn(self, chunks: set[str]) -> dict[str, bytes]:
         own, rest = {}, []
         for chunk in chunks:
+            if self.by_word and len(chunk) <= _SHORT and chunk.isalpha() and chunk.isascii():
+                own[chunk] = self._word(chunk.lower())
+                continue
             word = chunk.rstrip(_MARKS)
             if not self.by_word or len(chunk) > _SHORT or "'" in chunk:  # apostrophes may belong to a word's end
                 rest.append(chunk)
-            elif chunk.isascii():
+            elif chunk.isascii() and chunk.isprintable():
                 own[chunk] = b"".join(map(self._word, _PIECE.findall(chunk.lower())))
             elif word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
                 own[chunk] = self._word(word) + (self._word(chunk[len(word) :]) if len(word) < len(chunk) else b"")
             else:  # beyond ASCII, other rules for capitals and composed letters may hold
                 rest.append(chunk)
         own.update(zip(rest, self._encode(rest)))
-        for chunk, ids in own.items():
-            self._remember(chunk, ids)
+        self.known.update((chunk, ids) for chunk, ids in own.items() if len(chunk) <= _SHORT)
         return own
 
     def encode(self, text: str) -> bytes:
         if not self.by_chunk or any(token in text for token in self.special):
             return self._encode([text])[0]
-        chunks = _CHUNK.findall(text)
+        chunks = _CHUNK.findall(text) if _SEPARATORS.search(text) else text.split()
         found = list(map(self.known.get, chunks))
         if None in found:
             own = self._learn({chunk for chunk, ids in zip(chunks, found) if ids is None})
