@@ -16,6 +16,7 @@ import struct
 import unicodedata
 from collections.abc import Iterator, Mapping
 from functools import cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -74,7 +75,8 @@ class Encoder:
 
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
         if len(self.known) > _REMEMBERED:
-            self.known.clear()
+            # Frequent chunks come early, so the first half is worth more than the rest.
+            self.known = dict(islice(self.known.items(), _REMEMBERED // 2))
         own, rest = {}, []
         for chunk in chunks:
             if self.by_word and len(chunk) <= _SHORT and chunk.isalpha() and chunk.isascii():
