@@ -55,3 +55,18 @@ def group_movements(snapshots: DataFrame, key: str, time_col: str, group: str, c
     earlier = part("before", was, F.lit(0), opening=was, left_staff=was & ~now, moved_out=moved)
     parts = rows.select(time_col, F.explode(F.array(own, earlier)).alias("part")).where("part is not null").select(time_col, "part.*")
     return parts.groupBy(time_col, group).agg(*[F.sum(name).alias(name) for name in names], F.coalesce(F.sum("__amount"), F.lit(0)).alias("total"))
+
+
+def follow_up(records: DataFrame, key: str, time_col: str, good: Column) -> DataFrame:
+    """What became of each record that isn't ``good``: ``rejected_at``, ``corrected_at`` and ``published_at``.
+
+    These are its own time, that of the key's next good record, and that of the last good one before it;
+    the latter two are NULL where there is none. Records of one key and time count once, as rejected if
+    any of them is. Each direction is one running window, so the times of a key have to fit into one task.
+    """
+    times = records.groupBy(key, time_col).agg(F.bool_or(good).alias("__good"), F.bool_and(good).alias("__all_good"))
+    at = F.when(F.col("__good"), F.col(time_col))
+    before = Window.partitionBy(key).orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(key).orderBy(F.desc(time_col)).rowsBetween(Window.unboundedPreceding, -1)
+    seen = times.withColumns({"published_at": F.max(at).over(before), "corrected_at": F.min(at).over(after)})
+    return seen.where(~F.col("__all_good")).select(key, F.col(time_col).alias("rejected_at"), "corrected_at", "published_at")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stewardry.functions import presets
 from stewardry.functions.numeric import round2
 from stewardry.functions.text import fold_key
+from stewardry.sources.publish import materialize
 
 _PRECISION = {"int": (10, 0), "bigint": (19, 0), "double": (53, None)}
 
@@ -195,3 +196,42 @@ def approx_quantiles(
         count_name,
         *[F.col("__q")[i].cast("double").alias(n) for i, n in enumerate(names)],
     )
+
+
+def weekly_drift(df: DataFrame, time_col: str, text: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """How far each column's values moved from one week to the next: ``week_start, column_name, null_percent, drift``.
+
+    Weeks run from Monday to Sunday (UTC) and are compared with the latest earlier one that has rows. ``drift`` goes
+    from 0 (alike) to 1 (nothing in common) and is NULL for the first week. For text it is the total variation
+    distance, with spellings grouped as in :func:`profile_value_counts` and NULL as a value of its own. For numbers it
+    is the Kolmogorov-Smirnov distance between the values that aren't NULL, itself NULL if a week has none.
+
+    The table is read once and reduced to counts per week and distinct value; all else works on these. The distinct
+    numbers of two weeks are sorted in one task per column, which suits whole amounts and years, not measurements.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(time_col) / 86400).cast("int"))
+    entry = lambda name, label, number: F.struct(F.lit(name).alias("column_name"), label.cast("string").alias("label"), number.cast("double").alias("number"))
+    entries = [entry(c, fold_key(c), F.lit(None)) for c in text] + [entry(c, F.lit(None), F.col(c)) for c in numbers]
+    values = df.select(F.date_sub(day, F.weekday(day)).alias("week"), F.explode(F.array(*entries)).alias("entry")).select("week", "entry.*")
+    counts = materialize(values.groupBy("week", "column_name", "label", "number").agg(F.count("*").alias("n")))
+
+    # Each count belongs to its own week and, as what was there before, to the next one. There is one row per week to sort.
+    weeks = counts.select("week").distinct().withColumn("next", F.lead("week").over(Window.orderBy("week")))
+    part = lambda week, now, before: F.struct(F.col(week).alias("week_start"), now.alias("now"), before.alias("before"))
+    parts = F.explode(F.array(part("week", F.col("n"), F.lit(0)), part("next", F.lit(0), F.col("n"))))
+    pairs = counts.join(weeks, "week").select("column_name", "label", "number", parts.alias("part")).select("column_name", "label", "number", "part.*")
+    pairs = pairs.where("week_start is not null").groupBy("week_start", "column_name", "label", "number").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+
+    is_text, filled = F.col("column_name").isin(*text), F.col("number").isNotNull()
+    column = Window.partitionBy("week_start", "column_name")
+    counted = is_text | filled
+    running = column.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = lambda side: F.try_divide(
+        F.when(is_text, F.col(side)).when(filled, F.sum(F.when(filled, F.col(side))).over(running)), F.sum(F.when(counted, F.col(side))).over(column)
+    )
+    moved = pairs.withColumn("moved", F.abs(share("now") - share("before")))
+    nothing = F.col("label").isNull() & F.col("number").isNull()
+    return moved.groupBy("week_start", "column_name").agg(
+        (F.sum(F.when(nothing, F.col("now")).otherwise(0)) * 100.0 / F.sum("now")).alias("null_percent"),
+        F.when(is_text, F.sum("moved") / 2).otherwise(F.max("moved")).alias("drift"),
+    )

@@ -59,3 +59,33 @@ def change_by_period(panel: DataFrame, group: str, key: str, time: str, value: s
     return sums.select(group, "__period.*", "start_value", "end_value", "gross_loss", "gross_gain").withColumns(
         {"net_change": end - start, "annual_change_percent": F.when((start > 0) & (end > 0) & (years != 0), rate)}
     )
+
+
+def trend_test(panel: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Mann-Kendall test and Theil-Sen slope of every key's series that has two values or more.
+
+    Returns the key, ``years`` (values in the series), ``score`` (pairs that rise less pairs that fall), its
+    standard score ``z``, corrected for ties, and ``slope``, the median yearly change over all pairs. ``panel`` has one
+    row per key and year at most; NULL values are left out, and gaps may stay, as the slope counts the years between.
+
+    A series is short, one value a year, so its pairs are compared within its own row. No row is joined.
+    """
+    rows = panel.where(F.col(value).isNotNull()).groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col(value).alias("v")))).alias("__series"))
+    series, years = F.col("__series"), F.size("__series")
+    earlier = lambda b, at: F.transform(F.slice(series, 1, at), lambda a: F.struct(F.signum(b["v"] - a["v"]).cast("int").alias("sign"), ((b["v"] - a["v"]) / (b["t"] - a["t"])).alias("slope")))
+    same = F.transform(series, lambda a: F.size(F.filter(series, lambda b: b["v"] == a["v"])))
+    total = lambda numbers: F.aggregate(numbers, F.lit(0), lambda found, x: found + x)
+    rows = rows.where(years > 1).select(
+        key,
+        years.alias("years"),
+        F.flatten(F.transform(series, earlier)).alias("__pairs"),
+        # Each of t equal values adds its part of t (t - 1) (2 t + 5).
+        total(F.transform(same, lambda t: (t - 1) * (2 * t + 5))).alias("__ties"),
+    )
+    rows = rows.select(key, "years", "__ties", total(F.col("__pairs.sign")).alias("score"), F.array_sort("__pairs.slope").alias("__slopes"))
+    n, score, slopes, pairs = F.col("years"), F.col("score"), F.col("__slopes"), F.size("__slopes")
+    deviation = F.sqrt((n * (n - 1) * (2 * n + 5) - F.col("__ties")) / 18)
+    middle = lambda place: F.get(slopes, F.floor(place / 2).cast("int"))
+    return rows.select(
+        key, "years", "score", F.when(score == 0, 0.0).otherwise((score - F.signum(score)) / deviation).alias("z"), ((middle(pairs - 1) + middle(pairs)) / 2).alias("slope")
+    )

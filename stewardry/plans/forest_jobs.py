@@ -9,23 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions import presets
-from stewardry.operators import panel
-from stewardry.operators.latest import upsert_latest
+from stewardry.functions.numeric import share_percent, sq_mi_to_sq_km
+from stewardry.operators import load, panel
+from stewardry.operators.latest import first_and_current, upsert_latest
 from stewardry.operators.profile import approx_quantiles
-from stewardry.operators.series import change_by_period, complete_series
+from stewardry.operators.series import change_by_period, complete_series, trend_test
 from stewardry.operators.validate import find_missing
 from stewardry.sources import tables
-from stewardry.sources.publish import publish_set, read_published, run_manifest, state_of
+from stewardry.sources.publish import PinnedSet, materialize, publish_set, read_published, run_manifest, state_of
 
 START, END = presets.START_YEAR, presets.END_YEAR
 REPORT_SET = "forestation_report"
 STAGING_SET = "forest_staging"
 PANEL_SET = "forest_panel"
 FILLED_SET = "forest_panel_filled"
+STAR_SET = "forest_star"
 #: The panels that revisions are merged into, with the tables of these.
 PANELS = {"forest_area": "forest_revisions", "land_area": "land_revisions"}
 
@@ -223,6 +225,98 @@ def forest_change_by_period(
     )
 
 
+def forest_trend_test(spark: SparkSession, base_dir: str, limit: float = 1.96, root: str | None = None) -> DataFrame:
+    """Whether each territory's forest steadily grows or shrinks, beyond yearly noise, and its typical yearly change.
+
+    A trend is named if the standard score of the Mann-Kendall test is beyond ``limit``; 1.96 errs in 5% of the
+    series without a trend.
+    """
+    forest = merge_revisions(spark, base_dir, {"forest_area": PANELS["forest_area"]}, root)["forest_area"]
+    found = trend_test(forest, "country_code", "year", panel.FOREST).withColumnRenamed("slope", "slope_sqkm")
+    return found.withColumn("trend", F.when(F.col("z") > limit, "gain").when(F.col("z") < -limit, "loss").otherwise("none"))
+
+
+def forest_revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forest share per region and year by the first figures and by the current ones, and the territories that were revised."""
+    measures = {"forest_revisions": panel.FOREST, "land_revisions": panel.LAND_MI}
+    delivered = None
+    for name, value in measures.items():
+        flags = [F.lit(value == other).alias(f"has_{other}") for other in measures.values()]
+        values = [(F.col(other) if value == other else F.lit(None).cast("double")).alias(other) for other in measures.values()]
+        rows = tables.read_table(spark, base_dir, name).select("country_code", "year", "revision_id", *values, *flags)
+        delivered = rows if delivered is None else delivered.unionByName(rows)
+    values = first_and_current(delivered, ["country_code", "year"], "revision_id", list(measures.values()))
+    regions = tables.regions(spark, base_dir).where(F.col("region") != presets.WORLD_REGION).select("country_code", "region")
+    forest_revised, land_revised = F.col(f"{panel.FOREST}_revised"), F.col(f"{panel.LAND_MI}_revised")
+    share = lambda at: share_percent(F.sum(f"{at}_{panel.FOREST}"), F.sum(sq_mi_to_sq_km(F.col(f"{at}_{panel.LAND_MI}"))))
+    sums = values.join(regions, "country_code").groupBy("region", "year").agg(
+        share("first").alias("first_percent"),
+        share("current").alias("current_percent"),
+        F.count_if(F.coalesce(forest_revised, F.lit(False)) | F.coalesce(land_revised, F.lit(False))).alias("revised_territories"),
+        F.count(forest_revised).alias("forest_rows"),
+        F.count(land_revised).alias("land_rows"),
+    )
+    # Sums of the same numbers can differ in their last digits.
+    change = F.when(F.col("revised_territories") == 0, 0.0).otherwise(F.col("current_percent") - F.col("first_percent"))
+    return sums.where("forest_rows > 0 and land_rows > 0").select(
+        "region", "year", "first_percent", "current_percent", change.alias("change_points"), "revised_territories"
+    )
+
+
+def broken_panel_rules() -> Column:
+    """Every rule that keeps a panel row, joined to its ``region``, out of the forest star; an empty array if it conforms."""
+    forest, land = F.col(panel.FOREST), F.col(panel.LAND_KM)
+    rules = {
+        "territory unknown": F.col("region").isNull(),
+        "forest area missing": forest.isNull(),
+        "land area missing": land.isNull(),
+        "forest area negative": forest < 0,
+        "land area not positive": land <= 0,
+        "forest area above land area": forest > land,
+    }
+    return F.filter(F.array(*[F.when(rule, name) for name, rule in rules.items()]), lambda name: name.isNotNull())
+
+
+TERRITORY_CONTRACT = load.Contract("territory", not_null=["country_code", "country_name", "region"], primary_key="territory_id", unique=[["country_code"]])
+FOREST_FACT_CONTRACT = load.Contract("forest_snapshot", not_null=["territory_id", "year", panel.FOREST, panel.LAND_KM], unique=[["territory_id", "year"]])
+
+
+def forest_star_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the merged panel as a star of territories and yearly areas, and return the fact joined to its territories.
+
+    World rows have a table of their own. Rows of unknown territories and rows with missing or impossible areas go to the
+    quarantine with all rules they break. Names come from the regions table, however deliveries spell them. The
+    tables, with a report of the rows read, set apart, quarantined and published, are one set, which each load
+    replaces; a key that isn't unique stops the load before that.
+    """
+    rows = panel.land_sqkm(forest_panel_upsert(spark, base_dir, root)).select("country_code", "year", panel.FOREST, panel.LAND_KM)
+    rows = rows.join(tables.regions(spark, base_dir), "country_code", "left").withColumn("broken", broken_panel_rules())
+    judged, is_world = materialize(rows), F.col("country_code") == presets.WORLD_CODE
+    good = judged.where(~is_world & (F.size("broken") == 0))
+    territory = materialize(load.build_dimension(good, ["country_code", "country_name", "region", "income_group"], "territory_id"))
+    fact = good.select("country_code", "year", panel.FOREST, panel.LAND_KM).join(territory.select("territory_id", "country_code"), "country_code")
+    fact = materialize(fact.select("territory_id", "year", panel.FOREST, panel.LAND_KM))
+    if not all(load.contract_holds(load.check_contract(t, c)) for t, c in ((territory, TERRITORY_CONTRACT), (fact, FOREST_FACT_CONTRACT))):
+        raise ValueError("the forest star breaks its contracts; nothing was published")
+    areas = ["country_code", "year", panel.FOREST, panel.LAND_KM]
+    report = judged.agg(
+        F.count("*").alias("read"),
+        F.count_if(is_world).alias("world"),
+        F.count_if(~is_world & (F.size("broken") > 0)).alias("quarantined"),
+        F.count_if(~is_world & (F.size("broken") == 0)).alias("published"),
+    )
+    parts = {
+        "territory": territory,
+        "forest_snapshot": fact,
+        "world": judged.where(is_world).select(*areas),
+        "quarantine": judged.where(~is_world & (F.size("broken") > 0)).select(*areas, "broken"),
+        "load_report": report,
+    }
+    published = PinnedSet(spark, STAR_SET, root, publish_set(spark, STAR_SET, parts, root))
+    star = published.table("forest_snapshot").join(published.table("territory"), "territory_id")
+    return star.select("territory_id", "country_code", "country_name", "region", "income_group", "year", panel.FOREST, panel.LAND_KM)
+
+
 REPORT_SECTIONS = {
     "land_area_sqkm_load": lambda f, lnd, r, s, e: panel.land_sqkm(lnd),
     "forestation_world_summary": lambda f, lnd, r, s, e: panel.world_summary(f, lnd, s, e),

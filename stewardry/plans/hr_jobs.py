@@ -177,6 +177,11 @@ def hr_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.profile_value_counts(_raw(spark, base_dir))
 
 
+def hr_feed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each week of the feed compared with the week before, column by column, to notice changes in the source."""
+    return profile.weekly_drift(_raw(spark, base_dir), "extracted_at", presets.VALUE_COUNT_COLUMNS, ["salary", "age", "experience_years"])
+
+
 def hr_numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.profile_numeric(_raw(spark, base_dir))
 
