@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.llm import spans
+from stewardry.operators.keys import exclude_keys, split_by_key
 from stewardry.operators.links import components, sharing_a_key
 from stewardry.llm.rows import column, pack, unpack
 from stewardry.sources.publish import materialize
@@ -199,7 +200,9 @@ def group_near_duplicates(
 
     # Documents of each piece that several different sets have.
     keys = texts.where("id is not null").select("id", F.explode(_piece_keys(width, percent)).alias("key"))
-    sharing = materialize(sharing_a_key(keys).select("key", "id").join(sets.select("id").distinct(), "id", "left_semi").distinct())
+    # Stored before the join, which would otherwise be done with all texts instead.
+    sharing = materialize(sharing_a_key(keys).select("key", "id"))
+    sharing = materialize(sharing.join(sets.select("id").distinct(), "id", "left_semi").distinct())
     members = materialize(sharing_a_key(sharing))
     reach = members.groupBy("id").agg(F.sum("sharers").alias("reach"))
     hubs = materialize(members.join(reach, "id").groupBy("key").agg(F.max(F.struct("reach", "id"))["id"].alias("hub")))
@@ -217,7 +220,7 @@ def group_near_duplicates(
     def linking(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar. Their texts travel, as they take less room than hashes of their n-grams."""
         ends = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-        own = texts.join(ends, "id", "left_semi")
+        own = split_by_key(texts, ends, "id")[0].join(ends, "id", "left_semi")
         a, b = (own.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         return pairs.join(a, "a").join(b, "b").where(_similar(width, percent)).select("a", "b")
 
@@ -262,6 +265,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows that repeat an id stay or go together; rows without an id, or without words, stay.
     """
     groups = group_near_duplicates(docs, id_col, text_col, width, percent)
-    losing = materialize(groups.where("component_id < id").select(F.col("id").alias("losing")).distinct())
+    losing = materialize(groups.where("component_id < id").select("id").distinct())
     packed = pack(docs, id=column(id_col))
-    return unpack(packed.join(losing, F.col("id") == F.col("losing"), "left_anti"), docs.columns, {})
+    return unpack(exclude_keys(packed, losing, "id"), docs.columns, {})
