@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from stewardry.operators import validate
 from stewardry.operators.keys import exclude_keys, split_by_key
 from stewardry.operators.links import components
 from stewardry.sources.publish import materialize
@@ -22,6 +23,15 @@ def test_no_keys_exclude_nothing(spark):
     assert exclude_keys(rows, materialize(rows.where("key = 'none'")), "key").count() == 10
 
 
+def test_shared_names_move_few_rows_with_a_name_of_their_own(spark):
+    """The join on the name reads the marks of shared names first."""
+    names = ["Ann", "ann ", "Bo", None, None, *(f"own {i}" for i in range(50))]
+    rows = materialize(spark.createDataFrame([(n,) for n in names], "full_name string"))
+    found = validate.find_shared_values(rows)
+    assert sorted(tuple(r) for r in found.collect()) == [("Ann", 2), ("ann ", 2)]
+    assert "__words" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pairs_without_other_links_are_components(spark):
     links = [("a", "z"), ("b", "c"), ("c", "d"), ("e", "d"), ("g", "f"), ("h", "h")]
     found = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a string, b string")).collect()}
