@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from stewardry.operators import validate
+from stewardry.operators import load, validate
 from stewardry.operators.keys import exclude_keys, split_by_key
 from stewardry.operators.links import components
 from stewardry.sources.publish import materialize
@@ -23,6 +23,15 @@ def test_no_keys_exclude_nothing(spark):
     assert exclude_keys(rows, materialize(rows.where("key = 'none'")), "key").count() == 10
 
 
+def test_a_rejected_row_takes_its_twins_along_but_not_rows_without_an_id(spark):
+    rows = [("a", 0), ("a", 5), ("b", 5), ("b", 5), ("c", 0), (None, 0), (None, 5)]
+    raw = spark.createDataFrame(rows, "employee_id string, salary int").withColumns(
+        {"performance_rating": F.lit("good"), "experience_years": F.lit(1), "job_title": F.lit("buyer"), "job_level": F.lit("mid")}
+    )
+    kept = load.accept_staged(raw, lambda staged: staged, materialize(raw.where(load.rejected())))
+    assert sorted((r["employee_id"] or "", r["salary"]) for r in kept.collect()) == [("", 0), ("", 5), ("b", 5), ("b", 5)]
+
+
 def test_shared_names_move_few_rows_with_a_name_of_their_own(spark):
     """The join on the name reads the marks of shared names first."""
     names = ["Ann", "ann ", "Bo", None, None, *(f"own {i}" for i in range(50))]
