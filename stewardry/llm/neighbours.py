@@ -2,8 +2,9 @@
 
 Fast Hadamard rotations with random signs turn each unit vector, and the signed axis it is then nearest
 to names its bucket; each table has two rotations, so a pair of axes. A query looks into the buckets of
-the pairs it is nearest to, and what it finds there is ranked by the exact cosine. It looks into fewer as
-the table grows, since near vectors are nearer then.
+the pairs it is nearest to, and what it finds there is ranked by the exact cosine. How many these are
+doesn't depend on the table, so a vector that is found stays found when others are added, unless nearer ones
+take its place.
 """
 
 from __future__ import annotations
@@ -60,15 +61,14 @@ def nearest_pairs(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
 
 
 def find_neighbours(
-    vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5, tables: int = 10, effort: float = 0.4, block: int = 4096
+    vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5, tables: int = 10, effort: float = 0.04, block: int = 4096
 ) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` nearest found of all other vectors, by cosine, ties to the smaller id.
 
     Vectors that are null, all zero, or hold null or non-finite components take no part, nor do rows
     without an id. Rows that repeat an id count as one vector, the nearest of them. All vectors must have the
-    same length. ``effort`` is the share of buckets that a query looks into, over the fourth root of the
-    number of vectors. Buckets are compared in blocks of about ``block`` queries and ``block`` vectors, so a
-    bucket may hold any number of either. A query that finds fewer than ``k`` others is compared with all.
+    same length. ``effort`` is the share of buckets that a query looks into. Buckets are
+    compared in blocks of about ``block`` queries and ``block`` vectors, so a bucket may hold any number of either. A query that finds fewer than ``k`` others is compared with all.
     """
 
     def usable(frame: DataFrame) -> DataFrame:
@@ -157,8 +157,7 @@ def find_neighbours(
         return asked.groupBy(*keys).cogroup(there.groupBy(*keys)).applyInArrow(compare, "query_id bigint, id bigint, score double")
 
     base, asked = usable(vectors), usable(queries)
-    share = effort / max(base.count(), 1) ** 0.25
-    found = materialize(ranked(hashed(asked, share), hashed(base, None)))
+    found = materialize(ranked(hashed(asked, effort), hashed(base, None)))
     enough = found.groupBy("query_id").agg(F.count_distinct("id").alias("others")).where(F.col("others") >= k)
     everything = {"bucket": F.lit(0), "seconds": F.array(F.lit(0).cast("smallint"))}
     rest = materialize(asked.join(enough, F.col("id") == F.col("query_id"), "left_anti").withColumns(everything))
