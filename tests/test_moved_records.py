@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from people import feed, rows
 
+from stewardry.operators import history
 from stewardry.operators.latest import split_repeated
-from stewardry.plans import hr_jobs
+from stewardry.plans import hr_jobs, star_jobs
 from stewardry.sources.publish import materialize
 
 
@@ -36,3 +37,11 @@ def test_the_clean_upsert_compares_only_repeated_ids(spark, staff, out_dir, monk
     merged = hr_jobs.hr_clean_upsert(spark, staff, root=out_dir)
     assert merged.count() == 201 and rows(merged.where("employee_id = 'x'"), "salary") == [(4,)]
     assert max(compared) < 100
+
+
+def test_months_compare_only_repeated_ids(spark, staff, out_dir, monkeypatch):
+    compared = _count_input(monkeypatch, history, "newest_record")
+    snapshots = star_jobs.hr_monthly_snapshot_load(spark, staff, root=out_dir)
+    assert rows(snapshots.where("employee_id = 'x'"), "snapshot_month", "salary") == [(dt.date(2026, m, 1), pay) for m, pay in enumerate([1, 1, 3, 3, 4], 1)]
+    assert [r[0] for r in rows(snapshots.groupBy("snapshot_month").count(), "count")] == [41, 81, 121, 161, 201]
+    assert len(compared) == 1 and compared[0] < 100
