@@ -45,3 +45,10 @@ def test_months_compare_only_repeated_ids(spark, staff, out_dir, monkeypatch):
     assert rows(snapshots.where("employee_id = 'x'"), "snapshot_month", "salary") == [(dt.date(2026, m, 1), pay) for m, pay in enumerate([1, 1, 3, 3, 4], 1)]
     assert [r[0] for r in rows(snapshots.groupBy("snapshot_month").count(), "count")] == [41, 81, 121, 161, 201]
     assert len(compared) == 1 and compared[0] < 100
+
+
+def test_two_loads_of_one_feed_judge_it_once(spark, staff, out_dir, monkeypatch):
+    judged = _count_input(monkeypatch, star_jobs, "_judged")
+    seen = star_jobs.hr_star_pinned_read(spark, staff, root=out_dir)
+    assert rows(seen, "run", "employees", "payroll") == [(1, 121, 12003), (2, 201, 20004)]
+    assert judged == [204]
