@@ -26,6 +26,7 @@ from stewardry.functions.dates import as_of_timestamp, resolve_as_of
 from stewardry.functions.numeric import checked_smallint
 from stewardry.functions.text import fold_key
 from stewardry.operators import clean, load
+from stewardry.operators.latest import latest_per_key
 from stewardry.operators.ordering import dense_ids
 from stewardry.sources import tables
 from stewardry.sources.publish import is_missing, output_root
@@ -153,28 +154,20 @@ def hr_feed_stream_latest(
     root: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The latest record of every id, upserted as records arrive; late records never win."""
-    base = stream_dir(spark, "hr_latest", f"{base_dir}/{pattern}", root)
+    """The latest record of every id, upserted as records arrive; late records never win.
+
+    Each micro-batch logs its own latest record and number of records per id, and reading merges those of all
+    batches. So no task holds the records of all ids in memory, as the state of a running aggregate would.
+    """
+    base = stream_dir(spark, "hr_latest_by_batch", f"{base_dir}/{pattern}", root)
     cols = [f.name for f in tables.HR_RAW.fields]
-    latest = (
-        _hr_stream(spark, base_dir, pattern, max_files_per_trigger)
-        .where(F.col("employee_id").isNotNull())
-        .groupBy("employee_id")
-        .agg(
-            F.max_by(F.struct(*cols), F.col("extracted_at")).alias("row"),
-            F.count(F.lit(1)).alias("records"),
-        )
-    )
-    run_to_end(latest, base, {"latest": lambda b: b}, "update")
-    schema = T.StructType(
-        [
-            T.StructField("employee_id", T.StringType()),
-            T.StructField("row", tables.HR_RAW),
-            T.StructField("records", T.LongType()),
-        ]
+    rows = _hr_stream(spark, base_dir, pattern, max_files_per_trigger)
+    run_to_end(rows, base, {"latest": lambda b: latest_per_key(b, "employee_id", "extracted_at", count_col="records")}, "append")
+    log = read_log(spark, base, "latest", T.StructType([*tables.HR_RAW.fields, T.StructField("records", T.LongType())]))
+    merged = log.groupBy("employee_id").agg(
+        F.max_by(F.struct(*cols), F.col("extracted_at")).alias("row"), F.sum("records").alias("records")
     )
-    state = latest_state(read_log(spark, base, "latest", schema), ["employee_id"])
-    return state.select(*[F.col("row")[c].alias(c) for c in cols], "records")
+    return merged.select(*[F.col("row")[c].alias(c) for c in cols], "records")
 
 
 def hr_feed_stream_load(

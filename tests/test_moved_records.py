@@ -9,6 +9,7 @@ from stewardry.operators import history
 from stewardry.operators.latest import split_repeated
 from stewardry.plans import hr_jobs, star_jobs
 from stewardry.sources.publish import materialize
+from stewardry.streaming import feeds
 
 
 @pytest.fixture()
@@ -52,3 +53,12 @@ def test_two_loads_of_one_feed_judge_it_once(spark, staff, out_dir, monkeypatch)
     seen = star_jobs.hr_star_pinned_read(spark, staff, root=out_dir)
     assert rows(seen, "run", "employees", "payroll") == [(1, 121, 12003), (2, 201, 20004)]
     assert judged == [204]
+
+
+def test_the_streamed_latest_records_need_no_running_state(spark, staff, tmp_path):
+    streamed = feeds.hr_feed_stream_latest(spark, staff, root=str(tmp_path / "out"))
+    assert rows(streamed.where("employee_id = 'x'"), "salary", "records") == [(4, 4)] and streamed.count() == 201
+    assert not list((tmp_path / "out").glob("streams/*/checkpoint/state"))
+    feed(spark, staff, ("x", (2, 1), {"salary": 9}), ("e000", (6, 1), {"salary": 5}))  # one late, one new
+    again = feeds.hr_feed_stream_latest(spark, staff, root=str(tmp_path / "out"))
+    assert rows(again.where("records > 1"), "employee_id", "salary", "records") == [("e000", 5, 2), ("x", 4, 5)]
