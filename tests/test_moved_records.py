@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from people import feed, rows
 
-from stewardry.operators import history
+from stewardry.operators import history, panel
 from stewardry.operators.latest import split_repeated
 from stewardry.plans import hr_jobs, star_jobs
 from stewardry.sources.publish import materialize
@@ -62,3 +62,11 @@ def test_the_streamed_latest_records_need_no_running_state(spark, staff, tmp_pat
     feed(spark, staff, ("x", (2, 1), {"salary": 9}), ("e000", (6, 1), {"salary": 5}))  # one late, one new
     again = feeds.hr_feed_stream_latest(spark, staff, root=str(tmp_path / "out"))
     assert rows(again.where("records > 1"), "employee_id", "salary", "records") == [("e000", 5, 2), ("x", 4, 5)]
+
+
+def test_whole_panels_are_not_broadcast(spark):
+    forest = spark.createDataFrame([("A", "a", 2000, 1.0)], "country_code string, country_name string, year int, forest_area_sqkm double")
+    land = spark.createDataFrame([("a", 2000, 1.0)], "country_name string, year int, total_area_sq_mi double")
+    paired = panel.share_panel(forest, land)
+    assert "Broadcast" not in paired._jdf.queryExecution().executedPlan().toString()
+    assert rows(paired, "country_code", "forest_percentage") == [("A", 38.61)]
