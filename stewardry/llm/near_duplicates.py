@@ -29,6 +29,8 @@ from stewardry.llm.rows import column, pack, unpack
 from stewardry.sources.publish import materialize
 
 _SKETCH_WORDS = 16
+#: Piece keys keep 48 bits, as most of what is stored and moved are keys. A chance match only adds a pair to compare.
+_KEY_SHIFT = np.uint64(16)
 
 
 def shingles(texts: spans.Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +103,7 @@ def piece_keys(document: np.ndarray, grams: np.ndarray, documents: int, percent:
             filled = np.zeros(first[-1], bool)
             filled[slot] = True
             holder = np.repeat(np.arange(documents), pieces)
-            found.append((holder[filled], spans.mix(sketch + table[holder].astype(np.uint64))[filled]))
+            found.append((holder[filled], spans.mix(sketch + table[holder].astype(np.uint64))[filled] >> _KEY_SHIFT))
             # With more empty pieces than spare ones, the one a pair shares may be empty: deal the n-grams anew.
             empty = np.bincount(holder[~filled], minlength=documents)
             pieces = np.where(empty > spare, pieces, 0)
