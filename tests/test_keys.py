@@ -32,6 +32,16 @@ def test_a_rejected_row_takes_its_twins_along_but_not_rows_without_an_id(spark):
     assert sorted((r["employee_id"] or "", r["salary"]) for r in kept.collect()) == [("", 0), ("", 5), ("b", 5), ("b", 5)]
 
 
+def test_ids_of_rejected_rows_are_looked_up_among_few_others(spark):
+    raw = materialize(spark.range(5000).selectExpr(
+        "concat('e', id div 2) employee_id", "if(id = 7, 0, 5) salary", "'good' performance_rating", "1 experience_years", "'buyer' job_title", "'mid' job_level"
+    ))
+    staged = []
+    kept = load.accept_staged(raw, lambda rows: (staged.append(rows.count()), rows)[1], materialize(raw.where(load.rejected())))
+    assert kept.count() == 4998 and kept.where("employee_id = 'e3'").isEmpty()
+    assert min(staged) < 1000
+
+
 def test_shared_names_move_few_rows_with_a_name_of_their_own(spark):
     """The join on the name reads the marks of shared names first."""
     names = ["Ann", "ann ", "Bo", None, None, *(f"own {i}" for i in range(50))]
