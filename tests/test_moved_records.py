@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from people import feed, rows
 
-from stewardry.operators import history, panel
+from stewardry.operators import history, load, panel
 from stewardry.operators.latest import split_repeated
 from stewardry.plans import hr_jobs, star_jobs
 from stewardry.sources.publish import materialize
@@ -70,3 +70,17 @@ def test_whole_panels_are_not_broadcast(spark):
     paired = panel.share_panel(forest, land)
     assert "Broadcast" not in paired._jdf.queryExecution().executedPlan().toString()
     assert rows(paired, "country_code", "forest_percentage") == [("A", 38.61)]
+
+
+def test_contract_checks_move_only_keys_and_their_numbers_of_rows(spark):
+    frame = spark.createDataFrame([("a", "x", 1), ("a", None, 2), (None, "long", 3)], "k string, name string, v int")
+    people = load.Contract("people", not_null=["k", "name"], max_length={"name": 3}, primary_key="k")
+    pay = load.Contract("pay", not_null=["k", "v"], primary_key="k")
+    one = load.check_contract(frame, people)
+    both = load.check_contracts_by_key(frame, [load.KeyedView(people), load.KeyedView(pay)])
+    found = [("people", "not_null", "k", 1), ("people", "not_null", "name", 1), ("people", "max_length", "name", 1), ("people", "primary_key", "k", 3)]
+    assert [tuple(r) for r in one.collect()] == found
+    assert [tuple(r) for r in both.collect()] == [*found, ("pay", "not_null", "k", 1), ("pay", "not_null", "v", 0), ("pay", "primary_key", "k", 3)]
+    for report, counts in ((one, 1), (both, 2)):
+        keyed = [line for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [k#" in line]
+        assert keyed and all(line.count("count(") <= counts for line in keyed)
