@@ -4,8 +4,8 @@ The n-grams of a document are XOR-hashed into the pieces of a sketch. Two docume
 n-grams differ in at most d pieces, so with more pieces than the threshold allows differences, at
 least one piece of a similar pair is the same. The number of pieces follows the size band of a
 document, and documents near the top of a band also join the next one. What shares a piece is
-compared by a short sketch, whose Hamming distance can't exceed the true difference, and then by
-the n-grams themselves.
+compared by a short sketch, whose Hamming distance can't exceed the true difference, by a longer one,
+as the short one tells little about long texts, and then by the n-grams themselves.
 
 Documents with the same n-grams are joined as one. Others that share a piece are first compared
 with one of them, the best connected, which gives most groups their links without pairing them all;
@@ -28,7 +28,9 @@ from stewardry.operators.links import components, sharing_a_key
 from stewardry.llm.rows import column, pack, unpack
 from stewardry.sources.publish import materialize
 
+#: Longs of a short and of a long sketch, powers of two.
 _SKETCH_WORDS = 16
+_LONG_SKETCH_WORDS = 256
 #: Piece keys keep 48 bits, as most of what is stored and moved are keys. A chance match only adds a pair to compare.
 _KEY_SHIFT = np.uint64(16)
 
@@ -117,8 +119,9 @@ def _longs(document: np.ndarray, values: np.ndarray, documents: int) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[order].view(np.int64)))
 
 
-def _summaries(width: int) -> Column:
-    """Size, two hashes of the whole set and a short parity sketch of each text's n-grams."""
+def _summaries(width: int, words: int = _SKETCH_WORDS) -> Column:
+    """Size, two hashes of the whole set and a parity sketch of ``words`` longs of each text's n-grams."""
+    bits = (64 * words).bit_length() - 1
 
     @F.arrow_udf("struct<n:bigint,sum:bigint,parity:bigint,sketch:array<bigint>>")
     def summarise(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -129,11 +132,11 @@ def _summaries(width: int) -> Column:
                 document, grams = shingles(texts, width)
                 sums = np.zeros(documents, np.uint64)
                 np.add.at(sums, document, grams)
-                bit = grams >> np.uint64(64 - 10)
-                slot = document * _SKETCH_WORDS + (bit >> np.uint64(6)).astype(np.int64)
-                sketch = _xor_by(slot, np.uint64(1) << (bit & np.uint64(63)), documents * _SKETCH_WORDS)
+                bit = grams >> np.uint64(64 - bits)
+                slot = document * words + (bit >> np.uint64(6)).astype(np.int64)
+                sketch = _xor_by(slot, np.uint64(1) << (bit & np.uint64(63)), documents * words)
                 parity = _xor_by(document, spans.mix(grams), documents)
-                ends = np.arange(documents + 1) * _SKETCH_WORDS
+                ends = np.arange(documents + 1) * words
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sketch.view(np.int64)))
                 sizes = np.bincount(document, minlength=documents)
                 out.append(pa.StructArray.from_arrays([pa.array(sizes), pa.array(sums.view(np.int64)), pa.array(parity.view(np.int64)), lists], names=["n", "sum", "parity", "sketch"]))
@@ -219,10 +222,19 @@ def group_near_duplicates(
     first = materialize(likely(to_hub.distinct()))
     apart = members.where("sharers > 2").select("key", "id")
 
-    def linking(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar. Their texts travel, as they take less room than hashes of their n-grams."""
+    def texts_of(pairs: DataFrame) -> DataFrame:
         ends = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-        own = split_by_key(texts, ends, "id")[0].join(ends, "id", "left_semi")
+        return split_by_key(texts, ends, "id")[0].join(ends, "id", "left_semi")
+
+    def linking(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that are similar.
+
+        Texts travel for each pair, as they take less room than hashes of their n-grams, but only where long
+        sketches don't rule out the similarity.
+        """
+        summaries = texts_of(pairs).withColumn("of", _summaries(width, _LONG_SKETCH_WORDS))
+        pairs = materialize(close_pairs(pairs, materialize(summaries.select("id", "of.n", "of.sketch")), percent))
+        own = texts_of(pairs)
         a, b = (own.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         return pairs.join(a, "a").join(b, "b").where(_similar(width, percent)).select("a", "b")
 
@@ -254,6 +266,15 @@ def group_near_duplicates(
     )
 
 
+def close_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches (id, n, sketch), of any length, don't rule out the similarity."""
+    a, b = (sketches.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    differing = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+    near = (100 + percent) * distance <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(a, "a").join(b, "b").where(near).select("a", "b").distinct()
+
+
 def _may_link(n_a: str, n_b: str, sketch_a: str, sketch_b: str, percent: int) -> Column:
     """False if the sizes or the Hamming distance of the sketches rule out the similarity."""
     a, b = F.col(n_a), F.col(n_b)
