@@ -8,6 +8,7 @@ from people import feed, rows
 from stewardry.operators import history, load, panel
 from stewardry.operators.latest import split_repeated
 from stewardry.plans import hr_jobs, star_jobs
+from stewardry.sources import tables
 from stewardry.sources.publish import materialize
 from stewardry.streaming import feeds
 
@@ -48,6 +49,21 @@ def test_months_compare_only_repeated_ids(spark, staff, out_dir, monkeypatch):
     assert len(compared) == 1 and compared[0] < 100
 
 
+def test_months_look_for_new_departments_and_places_only_among_new_records(spark, staff, out_dir, monkeypatch):
+    searched, extend = [], load.extend_dimension
+    monkeypatch.setattr(load, "extend_dimension", lambda known, found, *args: (searched.append(found.count()), extend(known, found, *args))[1])
+    star_jobs.hr_monthly_snapshot_load(spark, staff, root=out_dir)
+    assert searched == [41, 41, 40, 40, 41, 41, 40, 40, 41, 41]
+
+
+def test_records_conform_alike_with_and_without_named_rules(spark, tmp_path):
+    broken = [{"salary": 0}, {"salary": None}, {"city": None}, {"hire_date": None}, {"age": 40000}, {"job_title": "x" * 51}, {"performance_rating": None}]
+    people = feed(spark, tmp_path, ("good", (1, 1), {}), ("EMP0000000000", (1, 1), {}), (None, (1, 1), {}), *((f"b{k}", (1, 1), own) for k, own in enumerate(broken)))
+    judged = star_jobs._judged(tables.hr_raw(spark, people), "2026-07-01 00:00:00")
+    for staged in (judged, judged.drop("broken")):
+        assert rows(load.conforming_rows(staged), "employee_id") == [("good",)]
+
+
 def test_two_loads_of_one_feed_judge_it_once(spark, staff, out_dir, monkeypatch):
     judged = _count_input(monkeypatch, star_jobs, "_judged")
     seen = star_jobs.hr_star_pinned_read(spark, staff, root=out_dir)
